@@ -55,19 +55,24 @@ def metric_columns(feed: Feed) -> list[str]:
 
 
 def expand_series(raw: DataFrame, feed: Feed, keep: Sequence[str] = ("run_ts", "city"),
-                  position: bool = False, time_text: bool = False) -> DataFrame:
+                  position: bool = False, time_text: bool = False,
+                  slot_extras: dict | None = None) -> DataFrame:
     """One row per element of each payload's time array.
 
     ``keep`` columns are copied from the raw row. ``position`` adds the
     0-based array position ``pos`` and ``time_text`` the unparsed element
     ``time_text``; both serve audits and the clock-change resolution.
+    ``slot_extras`` maps a column name to ``fn(time_array, element, index)``,
+    evaluated per slot before the rows are emitted.
     """
+    extras = slot_extras or {}
     parsed = raw.select(*keep, parse_payload(feed).getField(feed.block).alias("_block"))
     block = F.col("_block")
 
     def slot(t: Column, i: Column) -> Column:
         values = [F.get(block.getField(m), i).alias(SERIES_COLUMNS[m]) for m in feed.metrics]
-        return F.struct(t.alias("time_text"), i.alias("pos"), *values)
+        more = [fn(block.getField("time"), t, i).alias(name) for name, fn in extras.items()]
+        return F.struct(t.alias("time_text"), i.alias("pos"), *values, *more)
 
     slots = parsed.select(*keep, F.inline(F.transform(block.getField("time"), slot)))
     out = [*keep, parse_time(F.col("time_text"), feed).alias(feed.time_column)]
@@ -75,4 +80,4 @@ def expand_series(raw: DataFrame, feed: Feed, keep: Sequence[str] = ("run_ts", "
         out.append("pos")
     if time_text:
         out.append("time_text")
-    return slots.select(*out, *metric_columns(feed))
+    return slots.select(*out, *metric_columns(feed), *extras.keys())
