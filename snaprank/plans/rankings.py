@@ -81,8 +81,8 @@ def clean_air_rank_history_frame(hourly: DataFrame) -> DataFrame:
         *CLEAN_AIR_RANK_SCHEMA.fieldNames())
 
 
-def _store(spark: SparkSession, name: str, df: DataFrame, schema: T.StructType) -> DataFrame:
-    store = TableStore(spark, warehouse_root(spark))
+def _store(spark: SparkSession, root: str, name: str, df: DataFrame, schema: T.StructType) -> DataFrame:
+    store = TableStore(spark, warehouse_root(spark, root))
     store.replace(name, df)
     return store.read(name, schema)
 
@@ -91,13 +91,13 @@ def _store(spark: SparkSession, name: str, df: DataFrame, schema: T.StructType)
 def sunshine_14d_rank(spark: SparkSession, root: str) -> DataFrame:
     """Sunshine ranking of the newest weather run; stored as the sunshine ranking table."""
     daily = newest_series_rows(read_weather_raw(spark, root), WEATHER)
-    return _store(spark, "sunshine_14d_rank", rank_sunshine_run(daily), SUNSHINE_RANK_SCHEMA)
+    return _store(spark, root, "sunshine_14d_rank", rank_sunshine_run(daily), SUNSHINE_RANK_SCHEMA)
 
 
 def clean_air_rank(spark: SparkSession, root: str) -> DataFrame:
     """Both clean-air rankings of the newest air run; stored as the clean-air ranking table."""
     hourly = newest_series_rows(read_air_raw(spark, root), AIR)
-    return _store(spark, "clean_air_rank", rank_clean_air_run(hourly), CLEAN_AIR_RANK_SCHEMA)
+    return _store(spark, root, "clean_air_rank", rank_clean_air_run(hourly), CLEAN_AIR_RANK_SCHEMA)
 
 
 def sunshine_rank_history(spark: SparkSession, root: str) -> DataFrame:

@@ -59,9 +59,9 @@ def run_date_partition(df: DataFrame) -> DataFrame:
         F.floor(F.unix_seconds("run_ts") / 86400).cast("int")))
 
 
-def _store_and_read(spark: SparkSession, name: str, df: DataFrame, schema: T.StructType,
+def _store_and_read(spark: SparkSession, root: str, name: str, df: DataFrame, schema: T.StructType,
                     partition: str | None = None) -> DataFrame:
-    store = TableStore(spark, warehouse_root(spark))
+    store = TableStore(spark, warehouse_root(spark, root))
     if partition == "run_epoch":
         store.replace(name, run_partition(df), ["run_epoch"])
         return store.read(name, schema, T.StructType([T.StructField("run_epoch", T.LongType())]))
@@ -83,25 +83,25 @@ def air_hourly_frame(raw: DataFrame) -> DataFrame:
 def weather_daily(spark: SparkSession, root: str) -> DataFrame:
     """Newest weather run as daily rows; stored as the daily series table."""
     df = weather_daily_frame(read_weather_raw(spark, root))
-    return _store_and_read(spark, "weather_daily", df, WEATHER_DAILY_SCHEMA)
+    return _store_and_read(spark, root, "weather_daily", df, WEATHER_DAILY_SCHEMA)
 
 
 def air_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Newest air run as hourly rows; stored as the hourly series table."""
     df = air_hourly_frame(read_air_raw(spark, root))
-    return _store_and_read(spark, "air_hourly", df, AIR_HOURLY_SCHEMA)
+    return _store_and_read(spark, root, "air_hourly", df, AIR_HOURLY_SCHEMA)
 
 
 def weather_daily_history(spark: SparkSession, root: str) -> DataFrame:
     """Every weather run as daily rows; stored partitioned by run."""
     df = series_rows(read_weather_raw(spark, root), WEATHER)
-    return _store_and_read(spark, "weather_daily_history", df, WEATHER_DAILY_SCHEMA, "run_epoch")
+    return _store_and_read(spark, root, "weather_daily_history", df, WEATHER_DAILY_SCHEMA, "run_epoch")
 
 
 def air_hourly_history(spark: SparkSession, root: str) -> DataFrame:
     """Every air run as hourly rows; stored partitioned by run date."""
     df = series_rows(read_air_raw(spark, root), AIR)
-    return _store_and_read(spark, "air_hourly_history", df, AIR_HOURLY_SCHEMA, "run_date")
+    return _store_and_read(spark, root, "air_hourly_history", df, AIR_HOURLY_SCHEMA, "run_date")
 
 
 _W_COLS = "run_ts, city, date, sunshine_duration_seconds"

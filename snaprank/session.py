@@ -6,6 +6,7 @@ comes from the platform and only the settings below are read from it.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -52,9 +53,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def warehouse_root(spark: SparkSession) -> str:
-    """Where the jobs store their tables: a folder under the SQL warehouse."""
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/snaprank"
+def warehouse_root(spark: SparkSession, source_root: str | None = None) -> str:
+    """Where the jobs store their tables: a folder under the SQL warehouse.
+
+    Tables derived from one set of raw logs live together, in a folder named
+    after the logs' root, so derived tables of different sources never mix.
+    """
+    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/snaprank"
+    if source_root is None:
+        return base
+    digest = hashlib.sha1(source_root.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{base}/{digest}"
 
 
 def materialize(df):
