@@ -66,10 +66,11 @@ class TableStore:
         return self._version_path(name, top + 1)
 
     # -- writes -----------------------------------------------------------
-    def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = (),
+                options: dict | None = None) -> str:
         """Write ``df`` as a new version; it becomes current when committed."""
         path = self._next_path(name)
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
