@@ -30,13 +30,23 @@ def both_logs(spark: SparkSession, root: str, columns=RAW_COLUMNS) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def slot_counts(feed: Feed, payload: Column | str = "payload_json") -> tuple[Column, Column]:
-    """(slots, filled) of one raw row without exploding it.
+def with_block(raw: DataFrame, feed: Feed, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``_block``, the parsed series block, in its own projection.
+
+    Parsing in a projection of its own makes every payload parse once;
+    expressions over ``_block`` (including per-element lambdas) then read the
+    parsed struct instead of parsing again.
+    """
+    return raw.select(*keep, parse_payload(feed).getField(feed.block).alias("_block"))
+
+
+def slot_counts(feed: Feed, block: Column | str = "_block") -> tuple[Column, Column]:
+    """(slots, filled) of one parsed block without exploding it.
 
     slots = elements of the time array (0 when the payload gives no series);
     filled = slots whose time parsed and whose every metric is non-NULL.
     """
-    block = parse_payload(feed, payload).getField(feed.block)
+    block = F.col(block) if isinstance(block, str) else block
     time = block.getField("time")
     slots = F.coalesce(F.size(time), F.lit(0))
 
@@ -88,7 +98,9 @@ def run_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Rows, locations, repeated rows and usable rows per feed and run."""
     def build(raw: DataFrame, feed: Feed) -> DataFrame:
         slots, _ = slot_counts(feed)
-        rows = _distinct_rows(raw, feed).withColumn("usable", slots > 0)
+        distinct = _distinct_rows(raw, feed)
+        rows = (with_block(distinct, feed, distinct.columns)
+                .withColumn("usable", slots > 0).drop("_block"))
         return rows.groupBy("feed", "run_ts").agg(
             F.sum("copies").alias("raw_rows"),
             F.count_distinct("city").alias("cities"),
@@ -114,7 +126,8 @@ def series_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows, series slots and fully filled slots per feed, run and location."""
     def build(raw: DataFrame, feed: Feed) -> DataFrame:
         slots, filled = slot_counts(feed)
-        per_row = raw.select("run_ts", "city", slots.alias("slots"), filled.alias("filled"))
+        per_row = with_block(raw, feed, ["run_ts", "city"]).select(
+            "run_ts", "city", slots.alias("slots"), filled.alias("filled"))
         agg = per_row.groupBy("run_ts", "city").agg(
             F.count(F.lit(1)).alias("raw_rows"), F.sum("slots").alias("slots"),
             F.sum("filled").alias("filled"))
