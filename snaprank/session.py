@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -70,3 +71,34 @@ def materialize(df):
     """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+class RoundStore:
+    """Per-round tables of an iterative job, written to the checkpoint folder.
+
+    Each round is written as Parquet and read back, which cuts the lineage
+    and also resets the plan's size estimate to the files' size (a
+    checkpointed plan keeps the estimate of its origin, which multiplies
+    through joins round after round). A round's folder is removed once the
+    next round has been written; all folders are made by this object.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.base = f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self.count = 0
+        self.live: list[str] = []
+
+    def write(self, df):
+        path = f"{self.base}/r{self.count:05d}"
+        self.count += 1
+        df.write.mode("errorifexists").parquet(path)
+        self.live.append(path)
+        return self.spark.read.parquet(path)
+
+    def release(self, keep: int = 1) -> None:
+        """Remove all but the newest ``keep`` round folders."""
+        jvm = self.spark._jvm
+        while len(self.live) > keep:
+            p = jvm.org.apache.hadoop.fs.Path(self.live.pop(0))
+            p.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(p, True)
