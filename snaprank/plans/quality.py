@@ -46,13 +46,18 @@ def feeds_from_table(spark: SparkSession, root: str) -> list[Feed]:
     return out
 
 
-def payload_reason(feed: Feed, payload: Column | str = "payload_json") -> Column:
-    """The first reason a payload cannot give a complete, well-formed series; NULL if none."""
+def payload_parts(feed: Feed, payload: Column | str = "payload_json") -> dict[str, Column]:
+    """The three parses a payload check reads: JSON keys, typed block, block keys."""
     p = F.col(payload) if isinstance(payload, str) else payload
     typed_schema = T.StructType([T.StructField("error", T.BooleanType())] + feed.payload_schema.fields)
-    typed = F.from_json(p, typed_schema, JSON_OPTIONS)
     keys_schema = T.StructType([T.StructField(feed.block, T.MapType(T.StringType(), T.StringType()))])
-    keys = F.from_json(p, keys_schema).getField(feed.block)
+    return {"_top_keys": F.json_object_keys(p),
+            "_typed": F.from_json(p, typed_schema, JSON_OPTIONS),
+            "_block_keys": F.from_json(p, keys_schema).getField(feed.block)}
+
+
+def reason_from_parts(feed: Feed, top_keys: Column, typed: Column, keys: Column) -> Column:
+    """The first reason a parsed payload cannot give a complete, well-formed series; NULL if none."""
     block = typed.getField(feed.block)
     time = block.getField("time")
     missing = F.lit(False)
@@ -64,7 +69,7 @@ def payload_reason(feed: Feed, payload: Column | str = "payload_json") -> Column
         malformed = malformed | arr.isNull()
         mismatch = mismatch | (F.size(arr) != F.size(time))
     bad_time = F.exists(time, lambda t: t.isNotNull() & parse_time(t, feed).isNull())
-    return (F.when(F.json_object_keys(p).isNull(), "not_json")
+    return (F.when(top_keys.isNull(), "not_json")
             .when(F.coalesce(typed.getField("error"), F.lit(False)), "error_body")
             .when(time.isNull(), "no_series")
             .when(missing, "metric_missing")
@@ -73,9 +78,27 @@ def payload_reason(feed: Feed, payload: Column | str = "payload_json") -> Column
             .when(bad_time, "bad_time"))
 
 
+def payload_reason(feed: Feed, payload: Column | str = "payload_json") -> Column:
+    """The first reason a payload cannot give a complete, well-formed series; NULL if none."""
+    parts = payload_parts(feed, payload)
+    return reason_from_parts(feed, parts["_top_keys"], parts["_typed"], parts["_block_keys"])
+
+
 def quarantine_frame(raw: DataFrame, feed: Feed) -> DataFrame:
-    return (raw.select(F.lit(feed.name).alias("feed"), "run_ts", "city", "request_url",
-                       payload_reason(feed).alias("reason"), "payload_json")
+    """Rows whose payload fails a check, with the reason.
+
+    Each payload is parsed once per parse kind in its own projection, and
+    the reason chain reads the parsed columns. The reason comes out of a
+    one-element generator: a filter on a generated column stays above the
+    generator, whereas a filter on a projected column would be pushed below
+    the projection and rewritten to parse every payload again per branch.
+    """
+    parts = payload_parts(feed)
+    parsed = raw.select(F.lit(feed.name).alias("feed"), "run_ts", "city", "request_url",
+                        "payload_json", *[c.alias(n) for n, c in parts.items()])
+    reason = reason_from_parts(feed, *[F.col(n) for n in parts])
+    return (parsed.select("feed", "run_ts", "city", "request_url",
+                          F.explode_outer(F.array(reason)).alias("reason"), "payload_json")
             .where(F.col("reason").isNotNull()))
 
 

@@ -9,6 +9,7 @@ projection of two columns reads two columns from Parquet.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RAW_SCHEMA = T.StructType([
@@ -48,9 +49,26 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType)
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Raw payloads are JSON text that grows several times over when parsed, so
+    a log stored as one large row group would be parsed by a single task.
+    When the scan already has a partition per core (any log of real size),
+    the plan is left as it is. Otherwise rows are hashed on their run,
+    location and URL, which is deterministic, so a retried task gets the
+    same rows, and spreads a hot location's runs over all partitions.
+    Filters and column pruning still reach the scan below the exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, F.xxhash64("run_ts", "city", "request_url"))
+
+
 def read_raw(spark: SparkSession, root: str, feed: str) -> DataFrame:
     """The raw log of one feed ('weather' or 'air_quality')."""
-    return read_table(spark, root, RAW_TABLES[feed], RAW_SCHEMA)
+    return spread_scan(read_table(spark, root, RAW_TABLES[feed], RAW_SCHEMA))
 
 
 def read_weather_raw(spark: SparkSession, root: str) -> DataFrame:
