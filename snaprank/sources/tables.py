@@ -85,3 +85,13 @@ def read_locations(spark: SparkSession, root: str) -> DataFrame:
 
 def read_feeds(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "feeds", FEED_SCHEMA)
+
+
+def read_locations_json(spark: SparkSession, path: str) -> DataFrame:
+    """Locations from JSON files that each hold one array of objects over many lines.
+
+    ``multiLine`` parses each file as one document, so an array spread over
+    lines yields one row per element instead of one broken row per line.
+    Each file is read by one task; a large list is split over many files.
+    """
+    return spark.read.schema(LOCATION_SCHEMA).option("multiLine", True).json(path)
