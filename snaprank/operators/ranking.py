@@ -5,12 +5,12 @@
 
 ``rank_within`` ranks inside groups (one window per group, e.g. per run of
 a history). ``global_rank`` ranks one large set without moving it into a
-single task: scores are cut into ranges at approximate quantiles, each
-range is ranked by its own task, and every rank is shifted by the number
-of rows in the ranges before it. Equal scores always fall into the same
-range, so the result equals a single-window ``rank()`` exactly; only the
-balance of the ranges is approximate. NULL scores get a range of their
-own, first or last.
+single task and without sorting its rows: it counts rows per distinct
+score, ranks the distinct scores in ranges cut at approximate quantiles
+(each range in its own task, shifted by the rows of the ranges before it)
+and joins the ranks back. The result equals a single-window ``rank()``
+exactly; only the balance of the ranges is approximate. NULL scores get a
+range of their own, first or last.
 """
 
 from __future__ import annotations
@@ -62,30 +62,40 @@ def _range_index(score: Column, cuts: list, spec: RankSpec) -> Column:
 
 
 def global_rank(df: DataFrame, specs: Sequence[RankSpec], ranges: int | None = None) -> DataFrame:
-    """Add one global ``rank()`` column per spec, computed in parallel ranges.
-
-    The input is checkpointed once (it is read by the quantile pass, the
-    range counts and the ranking). The quantile cuts and the per-range
-    counts are bounded by ``ranges`` and stay small whatever the input size.
+    """Add one global ``rank()`` column per spec, without sorting the rows.
+
+    A row's rank is one plus the number of rows with a strictly better
+    score, so only the distinct scores need ordering. Rows are counted per
+    distinct score (partial aggregation collapses a score shared by
+    millions of rows to one row before the shuffle). The distinct scores
+    are then ranked in parallel ranges cut at approximate quantiles: each
+    range sums the counts of the scores before it in its own task, and
+    every range is shifted by the row count of the ranges before it. The
+    ranks are joined back on the score (NULL-safe); a hot score is a hot
+    join key on the row side only, which adaptive execution splits.
+    The input is checkpointed once, since the quantile pass and the ranking
+    both read it; every spec counts the same checkpointed rows. The quantile cuts and the per-range sums are bounded
+    by ``ranges`` and stay small whatever the input size.
     """
     spark = df.sparkSession
     n = ranges or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2)
     base = materialize(df)
     probs = [i / n for i in range(1, n)]
-    quantiles = base.agg(*[F.percentile_approx(F.col(s.score).cast("double"), probs, 10000)
-                           .alias(f"_q{i}") for i, s in enumerate(specs)]).first()
     out = base
     for i, s in enumerate(specs):
-        cuts = sorted({float(c) for c in (quantiles[i] or []) if c is not None})
-        rng = f"_range{i}"
-        tagged = out.withColumn(rng, _range_index(F.col(s.score), cuts, s))
-        sizes = tagged.groupBy(rng).count()
+        key, rng = f"_score{i}", f"_range{i}"
+        counts = base.groupBy(F.col(s.score).alias(key)).agg(F.count(F.lit(1)).alias("_n"))
+        found = counts.agg(F.percentile_approx(F.col(key).cast("double"), probs, 10000)).first()[0]
+        cuts = sorted({float(c) for c in (found or []) if c is not None})
+        by_key = RankSpec(key, s.out, s.descending, s.nulls_first)
+        tagged = counts.withColumn(rng, _range_index(F.col(key), cuts, by_key))
+        sizes = tagged.groupBy(rng).agg(F.sum("_n").alias("_rows"))
         before = Window.orderBy(rng).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = sizes.select(rng, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
-        local = F.rank().over(Window.partitionBy(rng).orderBy(s.order))
-        out = (tagged.withColumn("_local", local)
-               # offsets hold one row per range: at most ranges + 2 rows
-               .join(F.broadcast(offsets), rng)
-               .withColumn(s.out, (F.col("_local") + F.col("_offset")).cast("int"))
-               .drop(rng, "_local", "_offset"))
+        offsets = sizes.select(rng, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+        earlier = Window.partitionBy(rng).orderBy(by_key.order).rowsBetween(Window.unboundedPreceding, -1)
+        ranks = (tagged.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+                 # offsets hold one row per range: at most ranges + 2 rows
+                 .join(F.broadcast(offsets), rng)
+                 .select(key, (F.col("_before") + F.col("_offset") + 1).cast("int").alias(s.out)))
+        out = out.join(ranks, F.col(s.score).eqNullSafe(F.col(key))).drop(key)
     return out
