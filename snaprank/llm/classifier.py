@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from snaprank.llm.common import documents, slices
 
 PLACES = 1 << 18
-SAMPLE = 8_000
+SAMPLE = 4_000
 FOLDS = 4
 
 
@@ -41,7 +41,7 @@ class Features(dict):
         return shape
 
     def places(self, text: bytes) -> np.ndarray:
-        if len(self) > 500_000:
+        if len(self) > 150_000:
             self.clear()
         present = np.zeros(PLACES, bool)
         grams = np.frombuffer(text, np.uint8).astype(np.uint64)
@@ -52,7 +52,7 @@ class Features(dict):
             again = np.fromiter((a == b for a, b in zip(words[1:], words)), np.uint64, len(words) - 1)
             shapes[1:] |= again << np.uint64(14)
             self._mark(present, shapes + np.uint64(1 << 16), np.uint64(1 << 17))
-        return np.flatnonzero(present)
+        return np.flatnonzero(present).astype(np.int32)
 
     @staticmethod
     def _mark(present: np.ndarray, units: np.ndarray, base: np.uint64) -> None:
@@ -68,8 +68,9 @@ class Features(dict):
 
 def class_ratios(rows: list[np.ndarray], good: np.ndarray) -> np.ndarray:
     """Log ratio of each indicator's smoothed share in the good and the bad class."""
-    counts = [np.bincount(np.concatenate([np.empty(0, np.int64), *(r for r, g in zip(rows, good) if g == side)]),
-                          minlength=PLACES) + 1.0 for side in (True, False)]
+    counts = np.ones((2, PLACES))
+    for row, is_good in zip(rows, good):
+        counts[0 if is_good else 1, row] += 1
     return np.log(counts[0] / counts[0].sum()) - np.log(counts[1] / counts[1].sum())
 
 
@@ -82,7 +83,7 @@ def hinge_fit(rows: list[np.ndarray], good: np.ndarray, penalty: float = 1.0, pa
     ratios = class_ratios(rows, good)
     values = [ratios[r] for r in rows]
     norms = [np.sqrt((v * v).sum()) or 1.0 for v in values]
-    values = [v / n for v, n in zip(values, norms)]
+    values = [(v / n).astype(np.float32) for v, n in zip(values, norms)]
     share = good.mean()
     bound = penalty * np.where(good, 0.5 / max(share, 1e-9), 0.5 / max(1 - share, 1e-9))
     sign = np.where(good, 1.0, -1.0)

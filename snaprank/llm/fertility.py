@@ -31,7 +31,7 @@ from snaprank.llm.tokens import tokenizer_file
 
 WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
-REMEMBERED = 600_000
+REMEMBERED = 200_000
 BANDED = ("chars_per_token", "byte_share", "entropy")
 
 

@@ -37,7 +37,7 @@ from snaprank.llm.common import documents, slices, stored
 from snaprank.llm.tokens import tokenizer_file
 
 FREQUENT = 200_000
-CELLS = 1 << 18
+CELLS = 1 << 17
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -183,7 +183,7 @@ def word_table(docs: DataFrame) -> DataFrame:
             for part, texts in slices(batch):
                 for text, held_out in zip(texts, part.column("held_out").to_pylist()):
                     (others if held_out else counts).update(text.lower().split())
-                if len(counts) + len(others) > 800_000:
+                if len(counts) + len(others) > 400_000:
                     yield table()
                     counts, others = Counter(), set()
         yield table()

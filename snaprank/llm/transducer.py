@@ -26,7 +26,7 @@ from snaprank.llm.common import documents, slices
 from snaprank.llm.tokens import tokenizer_file
 
 MARK = "▁"
-REMEMBERED = 600_000
+REMEMBERED = 250_000
 UNKNOWN_COST = 10.0
 _STRETCH = re.compile(" +[^ ]*|[^ ]+")
 
