@@ -159,7 +159,7 @@ def trained(examples: DataFrame, sample: int = SAMPLE) -> bytes:
 
     chosen = (examples.select(F.col("text").cast("string"), F.col("good").cast("boolean")).where("good is not null")
               .orderBy(F.xxhash64("text"), "text").limit(sample))
-    rows = chosen.coalesce(1).mapInArrow(run, "model binary").collect()
+    rows = chosen.repartition(1).mapInArrow(run, "model binary").collect()
     return bytes(rows[0].model) if rows else np.zeros(2 * PLACES + 3, "<f4").tobytes()
 
 
@@ -189,9 +189,14 @@ def in_fold(column, folds: int, fold: int):
     return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def quality_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(text, good) of the labelled documents outside the held-out fifth."""
-    marks = labels.where(~in_fold("doc_id", 5, 0)).groupBy("doc_id").agg((F.avg("quality") >= 0.5).alias("good"))
+def quality_examples(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """(text, good) of ``sample`` labelled documents outside the held-out fifth.
+
+    They are chosen by a hash of the id before any text is read.
+    """
+    marks = (labels.where(~in_fold("doc_id", 5, 0)).groupBy("doc_id").agg((F.avg("quality") >= 0.5).alias("good"))
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
+    marks = F.broadcast(marks)  # two short columns, at most ``sample`` rows
     return docs.select("doc_id", "text").join(marks, "doc_id").select("text", "good")
 
 
