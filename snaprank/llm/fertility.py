@@ -32,6 +32,7 @@ from snaprank.llm.tokens import tokenizer_file
 WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
 REMEMBERED = 200_000
+FEW_BANDS = 10_000  # up to so many rows the bands go to every task, a few hundred bytes each
 BANDED = ("chars_per_token", "byte_share", "entropy")
 
 
@@ -133,6 +134,9 @@ def judged(docs: DataFrame, vocabulary: str, spread: float = 4.0) -> DataFrame:
         "size_class", F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))))
     bands = rows.where("n_tokens > 0").groupBy("language", "size_class").agg(*(
         F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{m}_band") for m in BANDED))
+    bands = stored(bands, "fertility-bands")
+    if bands.limit(FEW_BANDS + 1).count() <= FEW_BANDS:
+        bands = F.broadcast(bands)
 
     def within(measure):
         band = F.col(f"{measure}_band")
