@@ -25,6 +25,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snaprank.feeds import SERIES_COLUMNS, Feed
 
@@ -33,14 +34,24 @@ JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
 
 # Accepted forms of a time element: a calendar date, or a wall-clock hour
 # with minutes and no seconds or zone.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-HOUR_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+HOUR_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}\z"
+
+
+def json_object(text: Column, schema: T.StructType, options: dict | None = None) -> Column:
+    """The text as a struct; NULL unless it is exactly one JSON object.
+
+    A parser given a struct stops at the object's end. As the element of an
+    array, text after the object or a second object shows.
+    """
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), options or {})
+    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
 
 
 def parse_payload(feed: Feed, payload: Column | str = "payload_json") -> Column:
     """The payload as a struct holding only the feed's block."""
     col = F.col(payload) if isinstance(payload, str) else payload
-    return F.from_json(col, feed.payload_schema, JSON_OPTIONS)
+    return json_object(col, feed.payload_schema, JSON_OPTIONS)
 
 
 def parse_time(text: Column, feed: Feed) -> Column:

@@ -98,6 +98,7 @@ def export_csv(df: DataFrame, path: str) -> None:
     """One ordered CSV file with a header; NULL as an empty field, RFC 4180 quoting."""
     (df.coalesce(1).write.mode("overwrite").option("header", True).option("nullValue", "")
        .option("emptyValue", '""').option("quoteAll", False).option("escape", '"')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .option("encoding", "UTF-8").csv(path))
 
 

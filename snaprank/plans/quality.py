@@ -9,7 +9,6 @@ adaptive execution broadcasts once it has measured it.
 
 from __future__ import annotations
 
-import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -46,12 +45,17 @@ def feeds_from_table(spark: SparkSession, root: str) -> list[Feed]:
     return out
 
 
+def is_one_value(text: Column) -> Column:
+    """Whether the text is one JSON value with nothing after it."""
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+
+
 def payload_parts(feed: Feed, payload: Column | str = "payload_json") -> dict[str, Column]:
     """The three parses a payload check reads: JSON keys, typed block, block keys."""
     p = F.col(payload) if isinstance(payload, str) else payload
     typed_schema = T.StructType([T.StructField("error", T.BooleanType())] + feed.payload_schema.fields)
     keys_schema = T.StructType([T.StructField(feed.block, T.MapType(T.StringType(), T.StringType()))])
-    return {"_top_keys": F.json_object_keys(p),
+    return {"_top_keys": F.when(is_one_value(p), F.json_object_keys(p)),
             "_typed": F.from_json(p, typed_schema, JSON_OPTIONS),
             "_block_keys": F.from_json(p, keys_schema).getField(feed.block)}
 
@@ -122,7 +126,7 @@ def _numeric(v: Column, path: str) -> Column:
 
 def header_frame(raw: DataFrame, feed: Feed) -> DataFrame:
     """Typed header fields of each payload; NULL when absent or of another JSON type."""
-    v = F.try_parse_json("payload_json")
+    v = F.try_parse_json(F.when(is_one_value(F.col("payload_json")), F.col("payload_json")))
     off_kind = F.schema_of_variant(F.try_variant_get(v, "$.utc_offset_seconds", "variant"))
     tz_kind = F.schema_of_variant(F.try_variant_get(v, "$.timezone", "variant"))
     out = raw.select(
@@ -142,15 +146,8 @@ def payload_header_extract(spark: SparkSession, root: str) -> DataFrame:
         header_frame(read_raw(spark, root, "air_quality"), AIR))
 
 
-def normalize_name(name: str | None) -> str | None:
-    """NFC, trimmed, inner white space runs made one space, lower case."""
-    if name is None:
-        return None
-    return " ".join(unicodedata.normalize("NFC", name).split()).lower()
-
-
 def name_normalizer():
-    """A pandas UDF applying ``normalize_name``.
+    """A pandas UDF giving NFC text, trimmed, inner white space runs made one space, in lower case.
 
     Built as a closure so it ships to Python workers by value and needs
     no installed copy of this package there.
@@ -213,6 +210,13 @@ def request_url_mismatch(spark: SparkSession, root: str) -> DataFrame:
     return one("weather").unionByName(one("air_quality"))
 
 
+def decimal_text(number: Column) -> Column:
+    """The shortest text of a double, without an exponent."""
+    text = number.cast("string")
+    plain = F.regexp_replace(text.cast("decimal(38,18)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
+    return F.when(text.contains("E"), plain).otherwise(text)
+
+
 def request_url(feed: Feed, lat: Column, lon: Column) -> Column:
     """The request URL of a location for a feed.
 
@@ -220,8 +224,8 @@ def request_url(feed: Feed, lat: Column, lon: Column) -> Column:
     the same double; metrics are joined with an encoded comma and the zone's
     slash is encoded.
     """
-    return F.concat(F.lit(f"{feed.base_url}?latitude="), lat.cast("string"),
-                    F.lit("&longitude="), lon.cast("string"),
+    return F.concat(F.lit(f"{feed.base_url}?latitude="), decimal_text(lat),
+                    F.lit("&longitude="), decimal_text(lon),
                     F.lit(f"&{feed.block}={'%2C'.join(feed.metrics)}"
                           f"&forecast_days={feed.horizon_days}"
                           f"&timezone={feed.zone.replace('/', '%2F')}"))

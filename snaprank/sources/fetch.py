@@ -10,6 +10,7 @@ each, a few at a time, with a fixed timeout and no retry.
 
 from __future__ import annotations
 
+import http.client
 import urllib.error
 import urllib.request
 from concurrent.futures import ThreadPoolExecutor
@@ -27,12 +28,14 @@ URLS_PER_TASK = 200
 def fetch_once(url: str, timeout: float = TIMEOUT_SECONDS) -> str | None:
     """The body of one GET as text, or None when no response arrived."""
     try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
+        try:
+            resp = urllib.request.urlopen(url, timeout=timeout)
+        except urllib.error.HTTPError as err:
+            resp = err  # an error status is still a response: keep its body
+        with resp:
             return resp.read().decode("utf-8", errors="replace")
-    except urllib.error.HTTPError as err:
-        # An error status is still a response: keep its body.
-        return err.read().decode("utf-8", errors="replace")
-    except (urllib.error.URLError, TimeoutError, OSError):
+    except (OSError, http.client.HTTPException):
+        # No connection, a timeout, or a response that breaks off.
         return None
 
 

@@ -6,6 +6,7 @@ the body unchanged whatever it holds; a run in which a request got no
 response appends nothing.
 """
 
+import http.client
 import datetime as dt
 
 import pytest
@@ -84,3 +85,18 @@ def test_http_fetch_keeps_every_request_and_marks_missing_responses(spark):
     got = http_fetch(requests, timeout=2).collect()
     assert sorted(r.id for r in got) == list(range(5))
     assert not any(r.responded for r in got) and all(r.payload_json is None for r in got)
+
+
+def test_response_that_breaks_off_counts_as_none(monkeypatch):
+    class Broken:
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *args):
+            return False
+
+        def read(self):
+            raise http.client.IncompleteRead(b"{")
+
+    monkeypatch.setattr("urllib.request.urlopen", lambda url, timeout: Broken())
+    assert fetch_once("http://example.invalid/") is None
