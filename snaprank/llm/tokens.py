@@ -13,7 +13,7 @@ import os
 import re
 import struct
 
-REMEMBERED = 400_000
+REMEMBERED = 450_000
 _WIDE_GAP = re.compile(r"\s\s")
 # A word of Latin letters with marks after it: both tokenizer kinds cut between the two.
 _MARKED_WORD = re.compile(r"(\s?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
@@ -51,9 +51,9 @@ class TextEncoder(dict):
         self.parts: dict[str, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
-        if len(self) > REMEMBERED:
-            self.clear()
-            self.parts.clear()
+        for seen in (self, self.parts):  # apart, so that one helps to fill the other again
+            if len(seen) > REMEMBERED:
+                seen.clear()
         return b"".join(map(self.__getitem__, text.split() if self.drops_space else _pieces(text.decode())))
 
     def __missing__(self, piece) -> bytes:
