@@ -13,7 +13,7 @@ import os
 import re
 import struct
 
-REMEMBERED = 450_000
+REMEMBERED = 750_000
 _WIDE_GAP = re.compile(r"\s\s")
 # A word of Latin letters with marks after it: both tokenizer kinds cut between the two.
 _MARKED_WORD = re.compile(r"(\s?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
