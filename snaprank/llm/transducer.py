@@ -9,11 +9,14 @@ the tropical semiring (costs add along a path, the least wins) is the encoding.
 
 As no piece goes on from a character to a word mark, the best path passes each
 such place, and the stretches between are solved, and remembered, one by one.
+Most vocabularies do not mix letters with other characters in a piece either;
+then the path passes these borders too, and stretches are shorter.
 """
 
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,9 +29,10 @@ from snaprank.llm.common import documents, slices
 from snaprank.llm.tokens import tokenizer_file
 
 MARK = "▁"
-REMEMBERED = 250_000
+REMEMBERED = 500_000
 UNKNOWN_COST = 10.0
-_STRETCH = re.compile(" +[^ ]*|[^ ]+")
+_WORDS = re.compile(" +[^ ]*|[^ ]+")
+_RUNS = re.compile(r" *[^\W\d_²]+| *(?:[^\w ]|[\d_²])+| +")
 
 
 class Transducer(dict):
@@ -50,6 +54,7 @@ class Transducer(dict):
         self.prefix = " " if rules.add_dummy_prefix else ""
         kinds = sentencepiece_model_pb2.ModelProto.SentencePiece
         self.start: dict = {}
+        self.stretches = _RUNS
         self.byte_ids, self.spelled, least = {}, [], 0.0
         for i, piece in enumerate(model.pieces):
             if piece.type == kinds.BYTE:
@@ -62,6 +67,8 @@ class Transducer(dict):
                 text = piece.piece.replace(MARK, " ")
                 if re.search("[^ ] ", text):
                     raise ValueError(f"piece {piece.piece!r} spans two words")
+                if len(_RUNS.findall(text)) > 1:
+                    self.stretches = _WORDS
                 state = self.start
                 for char in text:
                     state = state.setdefault(char, {})
@@ -70,30 +77,34 @@ class Transducer(dict):
         self.fallback_cost = UNKNOWN_COST - least
 
     def __missing__(self, stretch: str) -> bytes:
-        self[stretch] = ids = np.array(self.shortest_path(stretch), "<u4").tobytes()
+        path = self.shortest_path(stretch)
+        self[stretch] = ids = struct.pack(f"<{len(path)}I", *path)
         return ids
 
     def shortest_path(self, text: str) -> list[int]:
         """Ids on the cheapest path through the transducer composed with ``text``."""
         size = len(text)
-        cost, back = [0.0] + [float("inf")] * size, [None] * (size + 1)
+        cost, begins, arcs = [0.0] + [float("inf")] * size, [0] * (size + 1), [0] * (size + 1)
         for begin in range(size):
-            sofar, state = cost[begin], self.start
-            for end in range(begin, size):
-                state = state.get(text[end])
-                if state is None:
+            sofar, end = cost[begin], begin + 1
+            first = state = self.start.get(text[begin])
+            while state:
+                if "" in state:
+                    price, piece = state[""]
+                    if sofar + price < cost[end]:
+                        cost[end], begins[end], arcs[end] = sofar + price, begin, piece
+                if end == size:
                     break
-                arc = state.get("")
-                if arc and sofar + arc[0] < cost[end + 1]:
-                    cost[end + 1], back[end + 1] = sofar + arc[0], (begin, [arc[1]])
-            if "" not in self.start.get(text[begin], {}) and sofar + self.fallback_cost < cost[begin + 1]:
-                cost[begin + 1] = sofar + self.fallback_cost
-                back[begin + 1] = begin, [self.byte_ids[b] for b in text[begin].encode()]
+                state = state.get(text[end])
+                end += 1
+            if (not first or "" not in first) and sofar + self.fallback_cost < cost[begin + 1]:
+                cost[begin + 1], begins[begin + 1], arcs[begin + 1] = sofar + self.fallback_cost, begin, None
         ids = []
         while size:
-            size, arcs = back[size]
-            ids[:0] = arcs
-        return ids
+            begin, piece = begins[size], arcs[size]
+            ids += [piece] if piece is not None else [self.byte_ids[b] for b in reversed(text[begin].encode())]
+            size = begin
+        return ids[::-1]
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian uint32; an empty text has none."""
@@ -101,7 +112,7 @@ class Transducer(dict):
             self.clear()
         if not text:
             return b""
-        return b"".join(map(self.__getitem__, _STRETCH.findall(self.prefix + text)))
+        return b"".join(map(self.__getitem__, self.stretches.findall(self.prefix + text)))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text whose encoding is ``ids``."""
