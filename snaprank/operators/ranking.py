@@ -3,20 +3,21 @@
 ``rank`` semantics throughout: ties share a rank and leave a gap
 (1, 1, 3); the position of NULL scores is chosen per ranking.
 
-``rank_within`` ranks inside groups (one window per group, e.g. per run of
-a history). ``global_rank`` ranks one large set without moving it into a
-single task and without sorting its rows: it counts rows per distinct
-score, ranks the distinct scores in ranges cut at approximate quantiles
-(each range in its own task, shifted by the rows of the ranges before it)
-and joins the ranks back. The result equals a single-window ``rank()``
-exactly; only the balance of the ranges is approximate. NULL scores get a
-range of their own, first or last.
+``rank_within`` ranks inside groups (e.g. the runs of a history) and
+``global_rank`` ranks one large set. Neither moves a group into a single
+task or sorts its rows: rows are counted per distinct score, the distinct
+scores are ranked in ranges cut at approximate quantiles (each range of a
+group in its own task, shifted by the rows of the ranges before it), and
+the ranks are joined back. The result equals ``rank()`` over one window per
+group exactly; only the balance of the ranges is approximate. NULL scores
+get a range of their own, first or last.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,13 +44,6 @@ class RankSpec:
         return order_by(self.score, self.descending, self.nulls_first)
 
 
-def rank_within(df: DataFrame, within: Sequence[str], specs: Sequence[RankSpec]) -> DataFrame:
-    """Add one ``rank()`` column per spec, computed inside each ``within`` group."""
-    for s in specs:
-        df = df.withColumn(s.out, F.rank().over(Window.partitionBy(*within).orderBy(s.order)))
-    return df
-
-
 def _range_index(score: Column, cuts: list, spec: RankSpec) -> Column:
     """Index of the range holding ``score``; NULL gets its own first or last range."""
     arr = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else F.array().cast("array<double>")
@@ -61,41 +55,56 @@ def _range_index(score: Column, cuts: list, spec: RankSpec) -> Column:
     return F.when(score.isNull(), F.lit(null_range)).otherwise(idx)
 
 
-def global_rank(df: DataFrame, specs: Sequence[RankSpec], ranges: int | None = None) -> DataFrame:
-    """Add one global ``rank()`` column per spec, without sorting the rows.
-
-    A row's rank is one plus the number of rows with a strictly better
-    score, so only the distinct scores need ordering. Rows are counted per
-    distinct score (partial aggregation collapses a score shared by
-    millions of rows to one row before the shuffle). The distinct scores
-    are then ranked in parallel ranges cut at approximate quantiles: each
-    range sums the counts of the scores before it in its own task, and
-    every range is shifted by the row count of the ranges before it. The
-    ranks are joined back on the score (NULL-safe); a hot score is a hot
-    join key on the row side only, which adaptive execution splits.
+def _same(left: Sequence[str], right: Sequence[str]) -> Column:
+    """Whether the columns agree pair by pair, NULL with NULL."""
+    return reduce(Column.__and__, (F.col(a).eqNullSafe(F.col(b)) for a, b in zip(left, right)))
+
+
+def rank_within(df: DataFrame, within: Sequence[str], specs: Sequence[RankSpec],
+                ranges: int | None = None) -> DataFrame:
+    """Add one ``rank()`` column per spec, computed inside each ``within`` group.
+
+    A row's rank is one plus the number of its group's rows with a strictly
+    better score, so only the distinct scores need ordering. Rows are counted
+    per group and distinct score (partial aggregation collapses a score
+    shared by millions of rows to one row before the shuffle). The quantile
+    cuts are taken over the distinct scores of all groups, so no range of any
+    group holds more than about one part in ``ranges`` of them, however large
+    the group is. The ranks are joined back on group and score; a hot score
+    is a hot join key on the row side only, which adaptive execution splits.
     The input is checkpointed once, since the quantile pass and the ranking
-    both read it; every spec counts the same checkpointed rows. The quantile cuts and the per-range sums are bounded
-    by ``ranges`` and stay small whatever the input size.
+    both read it.
     """
-    spark = df.sparkSession
-    n = ranges or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2)
+    n = ranges or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2)
     base = materialize(df)
     probs = [i / n for i in range(1, n)]
+    groups = [f"_group{i}" for i in range(len(within))]
     out = base
     for i, s in enumerate(specs):
-        key, rng = f"_score{i}", f"_range{i}"
-        counts = base.groupBy(F.col(s.score).alias(key)).agg(F.count(F.lit(1)).alias("_n"))
+        key = f"_score{i}"
+        counts = base.groupBy(*(F.col(c).alias(g) for c, g in zip(within, groups)),
+                              F.col(s.score).alias(key)).agg(F.count(F.lit(1)).alias("_n"))
         found = counts.agg(F.percentile_approx(F.col(key).cast("double"), probs, 10000)).first()[0]
         cuts = sorted({float(c) for c in (found or []) if c is not None})
         by_key = RankSpec(key, s.out, s.descending, s.nulls_first)
-        tagged = counts.withColumn(rng, _range_index(F.col(key), cuts, by_key))
-        sizes = tagged.groupBy(rng).agg(F.sum("_n").alias("_rows"))
-        before = Window.orderBy(rng).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = sizes.select(rng, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-        earlier = Window.partitionBy(rng).orderBy(by_key.order).rowsBetween(Window.unboundedPreceding, -1)
+        tagged = counts.withColumn("_range", _range_index(F.col(key), cuts, by_key))
+
+        # One row per group and range; a group has at most ``ranges`` + 2 of them.
+        sizes = tagged.groupBy(*groups, "_range").agg(F.sum("_n").alias("_rows"))
+        before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        ranged = [*groups, "_range"]
+        offsets = sizes.select(*(F.col(c).alias(f"_of{c}") for c in ranged),
+                               F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+        if not within:
+            offsets = F.broadcast(offsets)
+        earlier = Window.partitionBy(*ranged).orderBy(by_key.order).rowsBetween(Window.unboundedPreceding, -1)
         ranks = (tagged.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-                 # offsets hold one row per range: at most ranges + 2 rows
-                 .join(F.broadcast(offsets), rng)
-                 .select(key, (F.col("_before") + F.col("_offset") + 1).cast("int").alias(s.out)))
-        out = out.join(ranks, F.col(s.score).eqNullSafe(F.col(key))).drop(key)
+                 .join(offsets, _same(ranged, [f"_of{c}" for c in ranged]))
+                 .select(*groups, key, (F.col("_before") + F.col("_offset") + 1).cast("int").alias(s.out)))
+        out = out.join(ranks, _same([*within, s.score], [*groups, key])).drop(*groups, key)
     return out
+
+
+def global_rank(df: DataFrame, specs: Sequence[RankSpec], ranges: int | None = None) -> DataFrame:
+    """Add one ``rank()`` column per spec, computed over all rows."""
+    return rank_within(df, [], specs, ranges)

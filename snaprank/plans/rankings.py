@@ -7,13 +7,13 @@ independently, lowest first, NULL means first (a location without readings
 ranks as cleanest). Ties share a rank with a gap. Every series row counts,
 so a repeated raw row adds its days again.
 
-Rankings of the newest run use ``global_rank`` (parallel ranges, exact);
-rankings of every run use one window per run.
+Rankings of the newest run use ``global_rank`` and rankings of every run use
+``rank_within``; both rank in parallel ranges, so no task holds a whole run.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -158,16 +158,17 @@ def as_of_sunshine_rank(spark: SparkSession, root: str, days_back: int = 7) -> D
     return sunshine_rank_history_frame(series_rows(run, WEATHER))
 
 
-def _two_run_ranks(spark: SparkSession, root: str) -> tuple[DataFrame, object, object]:
+def _two_run_totals(spark: SparkSession, root: str) -> tuple[DataFrame, object, object]:
     raw = read_weather_raw(spark, root)
     prev, new = two_newest_runs(raw)
     both = raw.where((F.col("run_ts") == prev) | (F.col("run_ts") == new))
-    return sunshine_rank_history_frame(series_rows(both, WEATHER)), prev, new
+    return sunshine_scores(series_rows(both, WEATHER)), prev, new
 
 
 def rank_movers(spark: SparkSession, root: str) -> DataFrame:
     """Rank change of each location between the two newest weather runs (positive = up)."""
-    ranks, prev, new = _two_run_ranks(spark, root)
+    totals, prev, new = _two_run_totals(spark, root)
+    ranks = rank_within(totals, ["run_ts"], [SUNSHINE_RANK])
     p = ranks.where(F.col("run_ts") == prev).select("city", F.col("rank").alias("rank_prev"))
     n = ranks.where(F.col("run_ts") == new).select("city", F.col("rank").alias("rank_new"))
     joined = p.join(n, "city", "full_outer").where(prev.isNotNull())
@@ -177,19 +178,17 @@ def rank_movers(spark: SparkSession, root: str) -> DataFrame:
 
 def ranking_stability(spark: SparkSession, root: str) -> DataFrame:
     """Spearman correlation of sunshine totals between the two newest weather runs."""
-    ranks, prev, new = _two_run_ranks(spark, root)
-    totals = ranks.where(F.col("sunshine_hours_14d").isNotNull())
+    totals, prev, new = _two_run_totals(spark, root)
+    totals = totals.where(F.col("sunshine_hours_14d").isNotNull())
     p = totals.where(F.col("run_ts") == prev).select("city", F.col("sunshine_hours_14d").alias("x"))
     n = totals.where(F.col("run_ts") == new).select("city", F.col("sunshine_hours_14d").alias("y"))
-    common = p.join(n, "city")
 
-    def mean_rank(c: str) -> F.Column:
-        # rank 1..m with ties given the mean of the ranks they span
-        first = F.rank().over(Window.orderBy(c))
-        ties = F.count(F.lit(1)).over(Window.partitionBy(c))
-        return first + (ties - 1) / 2.0
-
-    ranked = common.select(mean_rank("x").alias("rx"), mean_rank("y").alias("ry"))
+    # Tied totals share the mean of the ranks they span. Rank from below minus rank from
+    # above is twice that mean less a constant, and neither changes the correlation.
+    ranked = global_rank(p.join(n, "city"), [
+        RankSpec("x", "x_up"), RankSpec("x", "x_down", descending=True),
+        RankSpec("y", "y_up"), RankSpec("y", "y_down", descending=True)])
+    ranked = ranked.select((F.col("x_up") - F.col("x_down")).alias("rx"), (F.col("y_up") - F.col("y_down")).alias("ry"))
     stats = ranked.agg(F.count(F.lit(1)).alias("cities"), F.corr("rx", "ry").alias("rho"),
                        F.stddev_pop("rx").alias("sx"), F.stddev_pop("ry").alias("sy"))
     rho = F.when((F.col("cities") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0), F.col("rho"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from snaprank.operators.ranking import RankSpec, global_rank
+from snaprank.operators.ranking import RankSpec, global_rank, rank_within
 
 HOT = 7.5
 
@@ -40,3 +40,17 @@ def test_two_specs_rank_independently(spark):
     want = (df.withColumn("ra", F.rank().over(Window.orderBy(specs[0].order)))
             .withColumn("rb", F.rank().over(Window.orderBy(specs[1].order))))
     assert sorted(got.select("city", "ra", "rb").collect()) == sorted(want.select("city", "ra", "rb").collect())
+
+
+@pytest.mark.parametrize("ranges", [1, 5])
+def test_rank_within_equals_one_window_per_group(spark, ranges):
+    # Groups share scores; one has no key, one holds most rows, one is a single row.
+    rows = [(None if i % 7 == 0 else "large" if i % 7 < 6 else "small", c, s) for i, (c, s) in enumerate(_scores())]
+    df = spark.createDataFrame([*rows, ("single", "s", None)], "run string, city string, a double")
+    specs = [RankSpec("a", "down", True, False), RankSpec("a", "up", False, True)]
+    want = df
+    for s in specs:
+        want = want.withColumn(s.out, F.rank().over(Window.partitionBy("run").orderBy(s.order)))
+    got = rank_within(df, ["run"], specs, ranges)
+    assert {(r.city, r.down, r.up) for r in got.collect()} == {(r.city, r.down, r.up) for r in want.collect()}
+    assert got.count() == df.count()
