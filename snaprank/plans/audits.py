@@ -21,6 +21,7 @@ from snaprank.plans.sql import AIR_SERIES_NEWEST, WEATHER_SERIES_NEWEST, series_
 from snaprank.sources.tables import RAW_COLUMNS, read_air_raw, read_raw, read_weather_raw
 
 FEED_LIST = (WEATHER, AIR)
+ROW_KEYS = [c for c in RAW_COLUMNS if c != "payload_json"]
 
 
 def both_logs(spark: SparkSession, root: str, columns=RAW_COLUMNS) -> DataFrame:
@@ -88,9 +89,14 @@ def coverage_audit(spark: SparkSession, root: str) -> DataFrame:
     return coverage_frame(daily, hourly)
 
 
-def _distinct_rows(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Distinct raw rows of a log with their number of copies (exact, all six columns)."""
-    return raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).withColumn(
+def _payload_digest() -> Column:
+    """SHA-256 of the payload: tells payloads apart without shuffling their text."""
+    return F.sha2("payload_json", 256).alias("payload_digest")
+
+
+def _distinct_rows(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Distinct rows with their number of copies."""
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies")).withColumn(
         "feed", F.lit(feed.name))
 
 
@@ -98,10 +104,9 @@ def run_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Rows, locations, repeated rows and usable rows per feed and run."""
     def build(raw: DataFrame, feed: Feed) -> DataFrame:
         slots, _ = slot_counts(feed)
-        distinct = _distinct_rows(raw, feed)
-        rows = (with_block(distinct, feed, distinct.columns)
+        rows = (with_block(raw, feed, [*ROW_KEYS, _payload_digest()])
                 .withColumn("usable", slots > 0).drop("_block"))
-        return rows.groupBy("feed", "run_ts").agg(
+        return _distinct_rows(rows, feed).groupBy("feed", "run_ts").agg(
             F.sum("copies").alias("raw_rows"),
             F.count_distinct("city").alias("cities"),
             (F.sum("copies") - F.count(F.lit(1))).alias("repeated_rows"),
@@ -112,9 +117,10 @@ def run_inventory(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """(run, location) pairs stored more than once: exact repeats or conflicting copies."""
     def build(raw: DataFrame, feed: Feed) -> DataFrame:
-        pairs = _distinct_rows(raw, feed).groupBy("feed", "run_ts", "city").agg(
+        rows = raw.select(*ROW_KEYS, _payload_digest())
+        pairs = _distinct_rows(rows, feed).groupBy("feed", "run_ts", "city").agg(
             F.sum("copies").alias("copies"),
-            F.count_distinct("payload_json").alias("distinct_payloads"),
+            F.count_distinct("payload_digest").alias("distinct_payloads"),
             F.count(F.lit(1)).alias("distinct_rows"))
         kind = F.when(F.col("distinct_rows") == 1, "exact").otherwise("conflicting")
         return pairs.where(F.col("copies") > 1).select(
