@@ -57,7 +57,8 @@ def apply_retention(logs: RawLogs, days: int = 7) -> DataFrame:
     for f in FEED_NAMES:
         current = logs.read(f)
         cutoff = current.select(F.max("run_ts") - F.make_interval(days=F.lit(days))).scalar()
-        logs.rewrite(f, current.where(F.col("run_ts") >= cutoff))
+        kept = logs.read(f, F.col("run_epoch") >= F.unix_seconds(cutoff))
+        logs.rewrite(f, kept.where(F.col("run_ts") >= cutoff))
     return _labelled(logs)
 
 

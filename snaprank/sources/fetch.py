@@ -39,11 +39,11 @@ def fetch_once(url: str, timeout: float = TIMEOUT_SECONDS) -> str | None:
         return None
 
 
-def _fetch_batches(timeout: float, connections: int):
+def _fetch_batches(timeout: float, connections: int, address: str):
     def fetch(batches):
         with ThreadPoolExecutor(max_workers=connections) as pool:
             for pdf in batches:
-                bodies = list(pool.map(lambda u: fetch_once(u, timeout), pdf["request_url"]))
+                bodies = list(pool.map(lambda u: fetch_once(u, timeout), pdf[address]))
                 out = pdf.copy()
                 out["payload_json"] = pd.Series(bodies, index=pdf.index, dtype=object)
                 out["responded"] = out["payload_json"].notna()
@@ -52,10 +52,16 @@ def _fetch_batches(timeout: float, connections: int):
 
 
 def http_fetch(requests: DataFrame, timeout: float = TIMEOUT_SECONDS,
-               connections: int = CONNECTIONS_PER_TASK, urls_per_task: int = URLS_PER_TASK) -> DataFrame:
+               connections: int = CONNECTIONS_PER_TASK, urls_per_task: int = URLS_PER_TASK,
+               address: str = "request_url") -> DataFrame:
+    """``requests`` with ``payload_json`` and ``responded``.
+
+    ``address`` names the column to fetch from, if a mirror or a recorded
+    answer (a ``data:`` address) stands in for the request's own URL.
+    """
     schema = T.StructType(requests.schema.fields + [T.StructField("payload_json", T.StringType()),
                                                     T.StructField("responded", T.BooleanType())])
     n = requests.count()
     tasks = max(1, -(-n // urls_per_task))
     spread = requests.repartition(tasks, F.xxhash64("request_url"))
-    return spread.mapInPandas(_fetch_batches(timeout, connections), schema)
+    return spread.mapInPandas(_fetch_batches(timeout, connections, address), schema)

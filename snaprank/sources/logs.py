@@ -1,15 +1,15 @@
 """The append-only raw logs, stored as Parquet partitioned by run.
 
 Each feed's log is a table of a ``TableStore`` partitioned by ``run_epoch``
-(UTC seconds of ``run_ts``, a zone-free folder name), so reading one run
-prunes to one folder. Appends are one job commit each; replacing a run
+(UTC seconds of ``run_ts``, a zone-free folder name), so a read that names
+the runs it wants opens only their folders. Appends are one job commit each; replacing a run
 overwrites only that run's folder; rewrites of the whole log (reset,
 deduplication, retention, compaction) commit a new version atomically.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,8 +55,9 @@ class RawLogs:
     def name(self, feed: str) -> str:
         return RAW_TABLES[feed]
 
-    def read(self, feed: str) -> DataFrame:
-        return self.store.read(self.name(feed), RAW_SCHEMA, RUN_PARTITION)
+    def read(self, feed: str, runs: Column | None = None) -> DataFrame:
+        """The log, or only the runs whose ``run_epoch`` meets the condition ``runs``."""
+        return self.store.read(self.name(feed), RAW_SCHEMA, RUN_PARTITION, runs)
 
     def files(self, feed: str) -> int:
         """Number of data files of the current version."""

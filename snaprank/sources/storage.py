@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _PREFIX = "v"
@@ -101,11 +101,16 @@ class TableStore:
         return self.current_path(name) is not None
 
     def read(self, name: str, schema: T.StructType,
-             partition_schema: T.StructType | None = None) -> DataFrame:
-        """The current version with its declared columns, in declared order."""
+             partition_schema: T.StructType | None = None, where: Column | None = None) -> DataFrame:
+        """The current version with its declared columns, in declared order.
+
+        ``where`` may name partition columns, which the result leaves out; a
+        condition on them alone keeps all other folders from being read.
+        """
         path = self.current_path(name)
         columns = [f.name for f in schema.fields]
         full = T.StructType(schema.fields + (partition_schema.fields if partition_schema else []))
         if path is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(full).option("basePath", path).parquet(path).select(*columns)
+        stored = self.spark.read.schema(full).option("basePath", path).parquet(path)
+        return (stored if where is None else stored.where(where)).select(*columns)

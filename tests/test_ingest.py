@@ -6,8 +6,10 @@ the body unchanged whatever it holds; a run in which a request got no
 response appends nothing.
 """
 
-import http.client
 import datetime as dt
+import http.client
+import io
+import urllib.error
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +53,16 @@ def test_run_appends_one_row_per_location_row(spark, locations, scratch_dir):
                                      "&daily=sunshine_duration&forecast_days=14&timezone=Europe%2FOslo")
 
 
+def test_reading_a_run_opens_its_folder_only(spark, locations, scratch_dir, capsys):
+    logs = RawLogs(spark, scratch_dir)
+    feed = WEATHER.with_base_url("https://example.test/v1/forecast")
+    ingest_run(spark, locations, feed, T - dt.timedelta(hours=6), logs, answering)
+    got = ingest_run(spark, locations, feed, T, logs, answering)
+    got.explain()
+    assert "run_epoch#" in capsys.readouterr().out.split("PartitionFilters: [")[1].split("]")[0]
+    assert got.count() == 4 and logs.count("weather") == 8
+
+
 def test_a_run_without_every_response_appends_nothing(spark, locations, scratch_dir):
     logs = RawLogs(spark, scratch_dir)
     air = AIR.with_base_url("https://example.test/v1/air")
@@ -100,3 +112,21 @@ def test_response_that_breaks_off_counts_as_none(monkeypatch):
 
     monkeypatch.setattr("urllib.request.urlopen", lambda url, timeout: Broken())
     assert fetch_once("http://example.invalid/") is None
+
+
+def test_recorded_answers_pass_through_the_fetch(spark):
+    bodies = [BODY, "", "<html>made up: no JSON</html>", "line\nbreak # and + and %41"]
+    requests = spark.createDataFrame([(f"https://example.test/{i}", b) for i, b in enumerate(bodies)],
+                                     "request_url string, body string")
+    recorded = requests.withColumn("mirror", F.concat(F.lit("data:application/json;base64,"),
+                                                      F.base64(F.col("body").cast("binary"))))
+    got = http_fetch(recorded, address="mirror").collect()
+    assert len(got) == len(bodies) and all(r.responded and r.payload_json == r.body for r in got)
+
+
+def test_an_error_status_is_a_response(monkeypatch):
+    def refuse(url, timeout):
+        raise urllib.error.HTTPError(url, 400, "Bad Request", None, io.BytesIO(b'{"error":true}'))
+
+    monkeypatch.setattr("urllib.request.urlopen", refuse)
+    assert fetch_once("http://example.invalid/") == '{"error":true}'
