@@ -68,11 +68,13 @@ class Fertility(dict):
         self[word] = ids
         return ids
 
-    def measure(self, words: list[bytes], chars: int) -> tuple[int, float, float, float]:
-        """Tokens, characters per token, byte share and relative entropy."""
+    def measure(self, words: list[bytes], chars: int) -> tuple[int, float | None, float | None, float | None]:
+        """Tokens, characters per token, byte share and relative entropy; nulls but for the first without tokens."""
         if len(self) > REMEMBERED:
             self.clear()
         ids = np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
+        if not len(ids):
+            return 0, None, None, None
         counts = np.bincount(ids)
         used = np.flatnonzero(counts)
         n, counts = len(ids), counts[used]
@@ -108,7 +110,7 @@ def measured(docs: DataFrame, vocabulary: str) -> DataFrame:
                     words = text.split()
                     chars = len(b"".join(words).decode())
                     symbols = len(text) - len(text.translate(None, SYMBOLS))
-                    tokens = fertility.measure(words, chars) if words else (0, None, None, None)
+                    tokens = fertility.measure(words, chars)
                     out.append((language or script_of(text.decode()), len(words), chars, symbols, repeated_lines(text), repeated_words(words), *tokens))
                 columns = list(zip(*out))
                 names = [f.split()[0] for f in MEASURES.split(", ")]
