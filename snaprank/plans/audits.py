@@ -5,7 +5,7 @@ copies, partial runs, gaps in the schedule and locations that come and go.
 All work is grouping with map-side partial aggregation, so a location
 polled far more often than the rest (a hot key) only adds rows to a
 partial aggregate, never to a single task. Window functions run only over
-the distinct runs of a log (a few per day), never over raw rows.
+the distinct runs or days of a log, never over raw rows.
 """
 
 from __future__ import annotations
@@ -154,9 +154,17 @@ def feed_alignment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _runs_with_previous(raw: DataFrame) -> DataFrame:
-    """Distinct runs of one log with the run before each (a window over runs only)."""
-    runs = raw.select("run_ts").distinct()
-    return runs.withColumn("prev_run_ts", F.lag("run_ts").over(Window.orderBy("run_ts")))
+    """Distinct runs of one log with the run before each.
+
+    Runs are put in order day by day. Only the last run of each day takes part
+    in the one window over all days, which gives a day's first run the one before it.
+    """
+    runs = raw.where("run_ts is not null").select("run_ts", F.to_date("run_ts").alias("day")).distinct()
+    days = runs.groupBy("day").agg(F.max("run_ts").alias("last")).select(
+        "day", F.lag("last").over(Window.orderBy("day")).alias("day_before"))
+    same_day = F.lag("run_ts").over(Window.partitionBy("day").orderBy("run_ts"))
+    return runs.withColumn("same_day", same_day).join(days, "day").select(
+        "run_ts", F.coalesce("same_day", "day_before").alias("prev_run_ts"))
 
 
 def run_cadence_gaps(spark: SparkSession, root: str, max_gap_seconds: int = 23400) -> DataFrame:

@@ -297,7 +297,7 @@ def raw_log_import(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- reference SQL -------------------------------------------------------------
-def _reason_sql(feed: Feed, table: str) -> str:
+def reason_sql(feed: Feed, table: str) -> str:
     b = feed.block
     numeric = "('BIGINT','UBIGINT','DOUBLE','HUGEINT','NULL')"
     missing = " OR ".join(f"NOT list_contains(coalesce(json_keys(p, '$.{b}'), []), '{m}')" for m in feed.metrics)
@@ -324,8 +324,8 @@ def _reason_sql(feed: Feed, table: str) -> str:
 FROM (SELECT *, CASE WHEN json_valid(payload_json) THEN payload_json END AS p FROM {table}) r"""
 
 
-PAYLOAD_QUARANTINE_SQL = f"""SELECT * FROM ({_reason_sql(WEATHER, 'weather_raw')}
-UNION ALL {_reason_sql(AIR, 'air_raw')}) q WHERE reason IS NOT NULL"""
+PAYLOAD_QUARANTINE_SQL = f"""SELECT * FROM ({reason_sql(WEATHER, 'weather_raw')}
+UNION ALL {reason_sql(AIR, 'air_raw')}) q WHERE reason IS NOT NULL"""
 
 
 def _header_sql(feed: str, table: str) -> str:
