@@ -33,9 +33,12 @@ def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Take passages out of the texts that occur more than once."""
+    """Take passages of over 50 words, or of 400 bytes, out of the texts that occur more than once.
+
+    The bytes count for texts that put few spaces between their words, as Chinese.
+    """
     changed = {"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}
-    return substrings.without_repeats(docs, as_text=True).select(
+    return substrings.without_repeats(docs, as_text=True, words=51).select(
         *(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 

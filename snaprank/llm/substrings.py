@@ -7,6 +7,9 @@ suffixes in the order of a 64-bit fingerprint of those bytes. Equal strings
 are neighbours in it, as in alphabetical order, and comparing costs the same
 for any length.
 
+Passages can be measured in words too (``Measure``). A text is then the row of
+its words' fingerprints, and all of this holds with words in place of bytes.
+
 The arrays form a logarithmic index family (``SuffixLevels``): every new batch
 gets a suffix array, which is merge-scanned against the existing levels for
 long matches, and levels of equal size merge into one of twice the size.
@@ -22,6 +25,7 @@ passage, goes through the second pass, which indexes each of its windows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +36,39 @@ from pyspark.sql import types as T
 
 from snaprank.llm.common import documents, slices, stored
 
-SEED_BYTES = 32
+SEED_BYTES, SEED_WORDS = 32, 4
 # Odd 64-bit multipliers that spread the bits of a product.
 SPREAD = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 LENGTH = 400
+SPACES = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
+
+
+class Measure(NamedTuple):
+    """The least length of a repeated passage, in bytes or in words."""
+
+    length: int
+    in_words: bool = False
+
+    @property
+    def seed(self) -> int:
+        return SEED_WORDS if self.in_words else SEED_BYTES
+
+    def units(self, text: bytes) -> bytes | np.ndarray:
+        """The text itself, or the fingerprint of each word."""
+        if not self.in_words:
+            return text
+        words = text.split()
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+    def loaded(self, piece: bytes) -> bytes | np.ndarray:
+        """Units that travelled as bytes."""
+        return np.frombuffer(piece, np.uint64) if self.in_words else piece
+
+
+def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of each word and the byte after its last."""
+    space = np.r_[True, SPACES[np.frombuffer(text, np.uint8)], True]
+    return np.flatnonzero(space[:-1] & ~space[1:]), np.flatnonzero(~space[:-1] & space[1:])
 
 
 def _mixed(values: np.ndarray, factor: np.uint64) -> np.ndarray:
@@ -44,12 +77,12 @@ def _mixed(values: np.ndarray, factor: np.uint64) -> np.ndarray:
     return values
 
 
-def window_prints(data: bytes, length: int) -> np.ndarray:
-    """A 64-bit fingerprint of the ``length`` bytes (8 or more) at each position."""
+def window_prints(data: bytes | np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit fingerprint of the ``length`` bytes (8 or more) or words at each position."""
     if len(data) < length:
         return np.empty(0, np.uint64)
-    prints = _mixed(np.ndarray((len(data) - 7,), "<u8", data, 0, (1,)), SPREAD[0])
-    size = 8
+    size = 8 if isinstance(data, bytes) else 1
+    prints = _mixed(np.ndarray((len(data) - 7,), "<u8", data, 0, (1,)) if size == 8 else data, SPREAD[0])
     while size < length:
         shift = min(size, length - size)
         prints = _mixed(prints[:-shift] * SPREAD[1] + prints[shift:], SPREAD[2])
@@ -112,7 +145,8 @@ class SuffixLevels:
 
 
 KEY = ["k1", "k2"]
-STRETCH = np.dtype([("k1", "i8"), ("k2", "i8"), ("begin", "i4"), ("stop", "i4"), ("seed", "i8"), ("whole", "i8")])
+STRETCH = np.dtype([("k1", "i8"), ("k2", "i8"), ("begin", "i4"), ("stop", "i4"), ("seed", "i8"), ("whole", "i8"),
+                    ("measure", "i4")])
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -122,43 +156,45 @@ def _keyed(docs: DataFrame) -> DataFrame:
                        F.xxhash64("text", F.lit("text"), "doc_id").alias("k2"))
 
 
-def _stretches(keyed: DataFrame, length: int) -> DataFrame:
-    """Per document, its stretches of windows with the same smallest fingerprint.
+def _stretches(keyed: DataFrame, measures: list[Measure]) -> DataFrame:
+    """Per document and measure, its stretches of windows with the same smallest fingerprint.
 
     ``seed`` is that fingerprint, ``whole`` a fingerprint of the stretch's
     text, and ``again`` tells whether the seed occurs twice within it.
+    ``begin`` and ``stop`` count in the units of the measure.
     """
-    width = length - SEED_BYTES + 1
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in slices(batch):
-                owner, begin, stop, seed, whole, again = [], [], [], [], [], []
-                for i, text in enumerate(texts):
-                    if len(text) < length:
-                        continue
-                    prints = window_prints(text, SEED_BYTES)
-                    least = sliding_minimum(prints, width)
-                    first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
-                    last = np.r_[first[1:], len(least)]
-                    view = memoryview(text)
-                    for a, b, value in zip(first.tolist(), last.tolist(), least[first]):
-                        whole.append(xxhash.xxh3_64_intdigest(view[a:b + length - 1]))
-                        again.append(np.count_nonzero(prints[a:b + width - 1] == value) > 1)
-                    owner.append(np.full(len(first), i))
-                    begin.append(first)
-                    stop.append(last)
-                    seed.append(least[first])
-                if owner:
-                    owner = pa.array(np.concatenate(owner))
-                    yield pa.record_batch({
-                        "k1": part.column("k1").take(owner), "k2": part.column("k2").take(owner),
-                        "begin": np.concatenate(begin).astype(np.int32), "stop": np.concatenate(stop).astype(np.int32),
-                        "seed": np.concatenate(seed).view(np.int64), "whole": np.array(whole, np.uint64).view(np.int64),
-                        "again": pa.array(again, pa.bool_())})
+                for number, measure in enumerate(measures):
+                    length, width = measure.length, measure.length - measure.seed + 1
+                    owner, begin, stop, seed, whole, again = [], [], [], [], [], []
+                    for i, text in enumerate(texts):
+                        units = measure.units(text)
+                        if len(units) < length:
+                            continue
+                        prints = window_prints(units, measure.seed)
+                        least = sliding_minimum(prints, width)
+                        first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
+                        last = np.r_[first[1:], len(least)]
+                        view = memoryview(units)
+                        for a, b, value in zip(first.tolist(), last.tolist(), least[first]):
+                            whole.append(xxhash.xxh3_64_intdigest(view[a:b + length - 1]))
+                            again.append(np.count_nonzero(prints[a:b + width - 1] == value) > 1)
+                        owner.append(np.full(len(first), i))
+                        begin.append(first)
+                        stop.append(last)
+                        seed.append(least[first])
+                    if owner:
+                        owner = pa.array(np.concatenate(owner))
+                        yield pa.record_batch({
+                            "k1": part.column("k1").take(owner), "k2": part.column("k2").take(owner),
+                            "begin": np.concatenate(begin).astype(np.int32), "stop": np.concatenate(stop).astype(np.int32),
+                            "seed": np.concatenate(seed).view(np.int64), "whole": np.array(whole, np.uint64).view(np.int64),
+                            "measure": np.full(len(owner), number, np.int32), "again": pa.array(again, pa.bool_())})
 
     return keyed.select(*KEY, F.col("row.text").cast("string").alias("text")).mapInArrow(
-        run, "k1 long, k2 long, begin int, stop int, seed long, whole long, again boolean")
+        run, "k1 long, k2 long, begin int, stop int, seed long, whole long, measure int, again boolean")
 
 
 def _shared_stretches(stretches: DataFrame) -> DataFrame:
@@ -177,8 +213,8 @@ def _shared_stretches(stretches: DataFrame) -> DataFrame:
                                       | {"full": pa.array(np.full(len(found), is_full))})
 
     return (stretches.repartition("seed")
-            .mapInArrow(run, "k1 long, k2 long, begin int, stop int, seed long, whole long, full boolean")
-            .groupBy(*KEY, "begin", "stop", "seed", "whole").agg(F.max("full").alias("full")))
+            .mapInArrow(run, "k1 long, k2 long, begin int, stop int, seed long, whole long, measure int, full boolean")
+            .groupBy(*KEY, "begin", "stop", "seed", "whole", "measure").agg(F.max("full").alias("full")))
 
 
 def _unsettled(shared: DataFrame) -> DataFrame:
@@ -188,12 +224,12 @@ def _unsettled(shared: DataFrame) -> DataFrame:
     stretch may be what they share, one copy of each of those with their seed.
     """
     partial = shared.where("not full").drop("full")
-    copies = (shared.where("full").groupBy("seed", "whole")
-              .agg(F.min(F.struct(*KEY, "begin", "stop")).alias("copy")).select("copy.*", "seed", "whole"))
+    copies = (shared.where("full").groupBy("seed", "whole", "measure")
+              .agg(F.min(F.struct(*KEY, "begin", "stop")).alias("copy")).select("copy.*", "seed", "whole", "measure"))
     return partial.unionByName(copies.join(partial.select("seed").distinct(), "seed", "left_semi"))
 
 
-def _edge_windows(keyed: DataFrame, partial: DataFrame, length: int, crowd: int) -> DataFrame:
+def _edge_windows(keyed: DataFrame, partial: DataFrame, measures: list[Measure], crowd: int) -> DataFrame:
     """The text of each unsettled stretch, routed by its seed.
 
     A seed that more than ``crowd`` such stretches share would fill one task,
@@ -202,53 +238,59 @@ def _edge_windows(keyed: DataFrame, partial: DataFrame, length: int, crowd: int)
     crowded = (partial.groupBy("seed").count().where(F.col("count") > crowd)
                .select("seed", F.lit(True).alias("crowded")))
     lists = (partial.join(crowded, "seed", "left").groupBy(*KEY)
-             .agg(F.collect_list(F.struct("begin", "stop", "seed", "crowded")).alias("stretches")))
+             .agg(F.collect_list(F.struct("begin", "stop", "seed", "measure", "crowded")).alias("stretches")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(owner, route, begin, data, part):
+        def rows(owner, route, begin, number, data, part):
             owner = pa.array(owner, pa.int64())
             return pa.record_batch({
                 "k1": part.column("k1").take(owner), "k2": part.column("k2").take(owner),
                 "route": pa.array(route, pa.int64()), "begin": pa.array(begin, pa.int32()),
-                "data": pa.array(data, pa.binary())})
+                "measure": pa.array(number, pa.int32()), "data": pa.array(data, pa.binary())})
 
         for batch in batches:
             for part, texts in slices(batch):
-                owner, route, begin, data = [], [], [], []
+                owner, route, begin, number, data = [], [], [], [], []
                 for i, (text, stretches) in enumerate(zip(texts, part.column("stretches").to_pylist())):
+                    units = {n: measures[n].units(text) for n in {s["measure"] for s in stretches}}
                     for s in stretches:
-                        piece = text[s["begin"]:s["stop"] + length - 1]
+                        length = measures[s["measure"]].length
+                        piece = units[s["measure"]][s["begin"]:s["stop"] + length - 1]
                         if s["crowded"]:
                             prints = window_prints(piece, length).view(np.int64)
                             yield rows([i] * len(prints), prints, np.arange(len(prints)) + s["begin"],
-                                       [None] * len(prints), part)
+                                       [s["measure"]] * len(prints), [None] * len(prints), part)
                         else:
                             owner.append(i)
                             route.append(s["seed"])
                             begin.append(s["begin"])
-                            data.append(piece)
-                yield rows(owner, route, begin, data, part)
+                            number.append(s["measure"])
+                            data.append(bytes(piece))
+                yield rows(owner, route, begin, number, data, part)
 
     return (keyed.select(*KEY, F.col("row.text").cast("string").alias("text")).join(lists, KEY)
-            .mapInArrow(run, "k1 long, k2 long, route long, begin int, data binary"))
+            .mapInArrow(run, "k1 long, k2 long, route long, begin int, measure int, data binary"))
 
 
-def _repeated_windows(edges: DataFrame, length: int) -> DataFrame:
-    """Spans of bytes covered by windows that occur more than once."""
+def _repeated_windows(edges: DataFrame, measures: list[Measure]) -> DataFrame:
+    """Spans of bytes or words covered by windows that occur more than once."""
+    lengths = np.array([m.length for m in measures])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels, count = SuffixLevels(), 0
-        owners = [np.empty(0, np.int64)] * 2 + [np.empty(0, np.int32)]
+        owners = [np.empty(0, np.int64)] * 2 + [np.empty(0, np.int32)] * 2
         for batch in batches:
             pieces = batch.column("data").to_pylist()
             routes = batch.column("route").to_numpy().view(np.uint64)
-            prints = [routes[i:i + 1] if piece is None else window_prints(piece, length)
-                      for i, piece in enumerate(pieces)]
+            kinds = [measures[n] for n in batch.column("measure").to_pylist()]
+            prints = [routes[i:i + 1] if piece is None else window_prints(kind.loaded(piece), kind.length)
+                      for i, (piece, kind) in enumerate(zip(pieces, kinds))]
             sizes = np.fromiter(map(len, prints), np.int64, len(prints))
             # A place is the number of its row in this task and its offset there.
             offset = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             places = (np.repeat(np.arange(count, count + len(prints)), sizes) << 32) | offset
             count += len(prints)
-            owners = [np.concatenate([a, batch.column(c).to_numpy()]) for a, c in zip(owners, ("k1", "k2", "begin"))]
+            owners = [np.concatenate([a, batch.column(c).to_numpy()]) for a, c in zip(owners, ("k1", "k2", "begin", "measure"))]
             found = np.sort(levels.add(np.concatenate(prints), places))
             if len(found):
                 first = np.flatnonzero(np.r_[True, np.diff(found) != 1])
@@ -257,9 +299,9 @@ def _repeated_windows(edges: DataFrame, length: int) -> DataFrame:
                 begin = owners[2][row] + (found[first] & 0xFFFFFFFF)
                 yield pa.record_batch({
                     "k1": owners[0][row], "k2": owners[1][row], "begin": begin.astype(np.int32),
-                    "end": (begin + last - first + length).astype(np.int32)})
+                    "end": (begin + last - first + lengths[owners[3][row]]).astype(np.int32), "measure": owners[3][row]})
 
-    return edges.repartition("route").mapInArrow(run, "k1 long, k2 long, begin int, end int")
+    return edges.repartition("route").mapInArrow(run, "k1 long, k2 long, begin int, end int, measure int")
 
 
 def _joined(spans: list[dict]) -> list[tuple[int, int]]:
@@ -273,7 +315,20 @@ def _joined(spans: list[dict]) -> list[tuple[int, int]]:
     return out
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = 50_000, as_text: bool = False) -> DataFrame:
+def _byte_ranges(text: bytes, spans: list[dict], measures: list[Measure]) -> list[tuple[int, int]]:
+    """The spans of all measures as ranges of bytes, in order and apart."""
+    ranges = []
+    for number, measure in enumerate(measures):
+        found = _joined([s for s in spans if s["measure"] == number])
+        if found and measure.in_words:
+            first, end = word_bounds(text)
+            found = [(int(first[a]), int(end[b - 1])) for a, b in found]
+        ranges += found
+    return _joined([{"begin": a, "end": b} for a, b in ranges])
+
+
+def without_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = 50_000, as_text: bool = False,
+                    words: int | None = None) -> DataFrame:
     """Each row of ``docs`` as struct ``row``, with ``kept`` and ``spans``.
 
     ``kept`` is the UTF-8 text without the bytes that lie in a repeated string
@@ -282,14 +337,18 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = 50_000,
     what is left. Null texts count as empty, texts shorter than ``length``
     stay as they are, and a repeated row is a repeat of its text. With
     ``as_text``, ``kept`` is a string, without the remains of characters that
-    the removal cut through.
+    the removal cut through. With ``words`` (4 or more), runs of so many words
+    that occur more than once are removed too, however short they are and
+    whatever white space parts their words.
     """
+    measures = [Measure(length)] + ([Measure(words, in_words=True)] if words else [])
     keyed = _keyed(docs)
-    shared = stored(_shared_stretches(_stretches(keyed, length)), "stretches")
-    edges = _edge_windows(keyed, _unsettled(shared), length, crowd)
-    spans = (shared.where("full").select(*KEY, "begin", (F.col("stop") + length - 1).alias("end"))
-             .unionByName(_repeated_windows(edges, length))
-             .groupBy(*KEY).agg(F.collect_set(F.struct("begin", "end")).alias("found")))
+    shared = stored(_shared_stretches(_stretches(keyed, measures)), "stretches")
+    edges = _edge_windows(keyed, _unsettled(shared), measures, crowd)
+    reach = F.get(F.array(*(F.lit(m.length - 1) for m in measures)), F.col("measure"))
+    spans = (shared.where("full").select(*KEY, "begin", (F.col("stop") + reach).alias("end"), "measure")
+             .unionByName(_repeated_windows(edges, measures))
+             .groupBy(*KEY).agg(F.collect_set(F.struct("begin", "end", "measure")).alias("found")))
 
     kept_type = pa.string() if as_text else pa.binary()
 
@@ -298,7 +357,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = 50_000,
             for part, texts in slices(batch, batch.column("row").field("text").cast(pa.string())):
                 kept, removed = [], []
                 for text, found in zip(texts, part.column("found").to_pylist()):
-                    ranges = _joined(found or [])
+                    ranges = _byte_ranges(text, found or [], measures)
                     bounds = [0, *(x for r in ranges for x in r), len(text)]
                     kept.append(b"".join(text[a:b] for a, b in zip(bounds[::2], bounds[1::2])))
                     removed.append([{"begin": a, "end": b} for a, b in ranges])

@@ -1,9 +1,11 @@
 """Near duplicates and repeated passages against brute-force versions."""
 
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
+import corpus_pipeline
 from snaprank.llm import simhash, substrings
 
 
@@ -23,6 +25,33 @@ def test_repeated_strings_are_removed_everywhere(docs, rows, crowd):
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
+@pytest.mark.parametrize("crowd", [50_000, 2])
+def test_repeated_runs_of_words_are_removed_everywhere(docs, rows, crowd):
+    length, least = 400, 20
+    texts = [(t or "").encode() for _, t, *_ in rows]
+    words = [[(m[0], *m.span()) for m in re.finditer(rb"[^ \t\n\r\v\f]+", t)] for t in texts]
+    runs = [[tuple(w for w, *_ in ws[i:i + least]) for i in range(len(ws) - least + 1)] for ws in words]
+    seen = Counter(t[i:i + length] for t in texts for i in range(len(t) - length + 1))
+    often = Counter(run for rs in runs for run in rs)
+    want = []
+    for (doc_id, *_), text, ws, rs in zip(rows, texts, words, runs):
+        spans = [(i, i + length) for i in range(len(text) - length + 1) if seen[text[i:i + length]] > 1]
+        spans += [(ws[i][1], ws[i + least - 1][2]) for i, run in enumerate(rs) if often[run] > 1]
+        gone = {i for a, b in spans for i in range(a, b)}
+        want.append((doc_id, bytes(b for i, b in enumerate(text) if i not in gone)))
+    got = [(r.row.doc_id, bytes(r.kept)) for r in substrings.without_repeats(docs, length, crowd, words=least).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_pipeline_removes_short_passages_of_over_50_words(spark):
+    passage, shorter = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 51), ("b", 50)))
+    chinese = "".join(chr(0x4E00 + i) for i in range(140))
+    texts = [f"one {passage} two {shorter} three {chinese}", f"four {shorter} five {passage} six {chinese}"]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: r.text for r in corpus_pipeline.no_repeated_passages(spark, docs, "").collect()}
+    assert got == {0: f"one  two {shorter} three", 1: f"four {shorter} five  six"}
+
+
 def groups_of(rows):
     """Fingerprint and smallest reachable id of every row."""
     prints = [simhash.fingerprint((r[1] or "").encode(), 4) & (2**64 - 1) for r in rows]
