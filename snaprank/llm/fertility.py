@@ -33,6 +33,8 @@ WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
 REMEMBERED = 200_000
 FEW_BANDS = 10_000  # up to so many rows the bands go to every task, a few hundred bytes each
+# Bytes of unknown characters that any text may have: a share of its tokens, or a flag emoji's eight.
+BYTE_SHARE, BYTE_TOKENS = 0.05, 8
 BANDED = ("chars_per_token", "byte_share", "entropy")
 
 
@@ -130,7 +132,9 @@ def judged(docs: DataFrame, vocabulary: str, spread: float = 4.0) -> DataFrame:
     bands come from all documents of a language whose number of tokens has
     the same power of two: from the lower quartile to the upper one, widened
     by ``spread`` times their distance (counted as 1 % of the median at
-    least) on both sides. Rows without ``lang`` are banded by script.
+    least) on both sides. Since most texts have no bytes of unknown characters,
+    the band of ``byte_share`` is widened by 5 % of the tokens or by eight tokens
+    at least, so a few such characters reject no text. Rows without ``lang`` are banded by script.
     """
     rows = stored(measured(docs, vocabulary), "fertility").withColumn(
         "size_class", F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))))
@@ -140,13 +144,14 @@ def judged(docs: DataFrame, vocabulary: str, spread: float = 4.0) -> DataFrame:
     if bands.limit(FEW_BANDS + 1).count() <= FEW_BANDS:
         bands = F.broadcast(bands)
 
-    def within(measure):
+    def within(measure, least=F.lit(0.0)):
         band = F.col(f"{measure}_band")
-        margin = spread * F.greatest(band[2] - band[0], band[1] / 100)
+        margin = F.greatest(spread * F.greatest(band[2] - band[0], band[1] / 100), least)
         return F.col(measure).between(band[0] - margin, band[2] + margin)
 
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    inside = F.coalesce(within("chars_per_token") & within("byte_share") & within("entropy"), F.lit(False))
+    few_bytes = F.greatest(F.lit(BYTE_SHARE), BYTE_TOKENS / F.nullif(F.col("n_tokens"), F.lit(0)))
+    inside = F.coalesce(within("chars_per_token") & within("byte_share", few_bytes) & within("entropy"), F.lit(False))
     return (rows.join(bands, ["language", "size_class"], "left")
             .withColumns({"base_failed": failed, "kept": ~failed & inside})
             .drop(*(f"{m}_band" for m in BANDED)))

@@ -71,6 +71,22 @@ def test_rules_count_as_stated(docs, rows):
     assert not any(r.kept and r.base_failed for r in got)
 
 
+def plain_texts(count, length, seed=4):
+    rng = np.random.default_rng(seed)
+    words = "the river runs past old houses and a quiet mill where people buy fresh bread every morning before work starts".split()
+    return [" ".join(rng.choice(words, length + int(rng.integers(0, length // 8)))) for _ in range(count)]
+
+
+@pytest.mark.parametrize("length", [24, 300])
+def test_one_unknown_character_rejects_no_text(spark, length):
+    texts = plain_texts(60, length)
+    texts += [texts[0] + " \U0001F1F3\U0001F1F4", texts[1] + " \U0002070E", texts[2] + " \U0002070E" * length]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    got = {r.row.doc_id: r for r in fertility.judged(docs, tokenizer_file(VOCABULARY)).collect()}
+    assert got[60].byte_share > 0 and got[60].kept and got[61].byte_share > 0 and got[61].kept
+    assert not got[62].kept
+
+
 def test_classifier_learns_a_style(spark):
     # Made-up examples: bad texts shout, good ones don't.
     rng = np.random.default_rng(2)
