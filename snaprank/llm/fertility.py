@@ -32,6 +32,7 @@ from snaprank.llm.tokens import tokenizer_file
 WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
 REMEMBERED = 200_000
+LEAST_TEXTS = 20  # quartiles of fewer texts follow the outliers among them
 FEW_BANDS = 10_000  # up to so many rows the bands go to every task, a few hundred bytes each
 # Bytes of unknown characters that any text may have: a share of its tokens, or a flag emoji's eight.
 BYTE_SHARE, BYTE_TOKENS = 0.05, 8
@@ -124,6 +125,29 @@ def measured(docs: DataFrame, vocabulary: str) -> DataFrame:
     return rows.mapInArrow(run, T.StructType(rows.schema.fields + T.StructType.fromDDL(MEASURES).fields))
 
 
+def fertility_bands(rows: DataFrame) -> DataFrame:
+    """Quartiles of the measures for each language and size class, and ``size_ratio``.
+
+    A class of under ``LEAST_TEXTS`` texts takes the quartiles of the nearest
+    class of its language that has enough, or those of the whole language if no
+    class has. ``size_ratio`` compares the most possible entropy there and here.
+    """
+    found = stored(
+        rows.where("n_tokens > 0").select("language", "size_class", *BANDED)
+        .groupingSets([["language", "size_class"], ["language"]], "language", "size_class")
+        .agg(F.count(F.lit(1)).alias("n_texts"), *(
+            F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{m}_band") for m in BANDED)), "fertility-bands")
+    away = F.abs(F.col("source") - F.col("size_class"))
+    sources = found.where((F.col("n_texts") >= LEAST_TEXTS) | F.col("size_class").isNull()).select(
+        "language", F.col("size_class").alias("source"), *(f"{m}_band" for m in BANDED))
+    ratio = (F.col("source") + 0.5) / (F.col("size_class") + 0.5)
+    band = F.struct(*(f"{m}_band" for m in BANDED), F.coalesce(ratio, F.lit(1.0)).alias("size_ratio"))
+    return (found.where("size_class is not null").select("language", "size_class").join(sources, "language")
+            .groupBy("language", "size_class")
+            .agg(F.min_by(band, F.struct(away.isNull(), away, "source")).alias("band"))
+            .select("language", "size_class", "band.*"))
+
+
 def judged(docs: DataFrame, vocabulary: str, spread: float = 4.0) -> DataFrame:
     """``measured`` with ``base_failed`` and ``kept``.
 
@@ -132,29 +156,31 @@ def judged(docs: DataFrame, vocabulary: str, spread: float = 4.0) -> DataFrame:
     bands come from all documents of a language whose number of tokens has
     the same power of two: from the lower quartile to the upper one, widened
     by ``spread`` times their distance (counted as 1 % of the median at
-    least) on both sides. Since most texts have no bytes of unknown characters,
+    least) on both sides. A class with too few texts is judged by the nearest one
+    (``fertility_bands``); its limits of entropy then reach from equal shares of
+    the most possible to equal bits per token, as either may hold. Since most texts have no bytes of unknown characters,
     the band of ``byte_share`` is widened by 5 % of the tokens or by eight tokens
     at least, so a few such characters reject no text. Rows without ``lang`` are banded by script.
     """
     rows = stored(measured(docs, vocabulary), "fertility").withColumn(
         "size_class", F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))))
-    bands = rows.where("n_tokens > 0").groupBy("language", "size_class").agg(*(
-        F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{m}_band") for m in BANDED))
-    bands = stored(bands, "fertility-bands")
+    bands = stored(fertility_bands(rows), "fertility-sources")
     if bands.limit(FEW_BANDS + 1).count() <= FEW_BANDS:
         bands = F.broadcast(bands)
 
-    def within(measure, least=F.lit(0.0)):
+    def within(measure, least=F.lit(0.0), ratio=F.lit(1.0)):
         band = F.col(f"{measure}_band")
         margin = F.greatest(spread * F.greatest(band[2] - band[0], band[1] / 100), least)
-        return F.col(measure).between(band[0] - margin, band[2] + margin)
+        return F.col(measure).between((band[0] - margin) * F.least(ratio, F.lit(1.0)),
+                                      (band[2] + margin) * F.greatest(ratio, F.lit(1.0)))
 
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     few_bytes = F.greatest(F.lit(BYTE_SHARE), BYTE_TOKENS / F.nullif(F.col("n_tokens"), F.lit(0)))
-    inside = F.coalesce(within("chars_per_token") & within("byte_share", few_bytes) & within("entropy"), F.lit(False))
+    inside = F.coalesce(within("chars_per_token") & within("byte_share", few_bytes)
+                        & within("entropy", ratio=F.col("size_ratio")), F.lit(False))
     return (rows.join(bands, ["language", "size_class"], "left")
             .withColumns({"base_failed": failed, "kept": ~failed & inside})
-            .drop(*(f"{m}_band" for m in BANDED)))
+            .drop("size_ratio", *(f"{m}_band" for m in BANDED)))
 
 
 def fertility_rules(spark: SparkSession, root: str) -> DataFrame:

@@ -87,6 +87,19 @@ def test_one_unknown_character_rejects_no_text(spark, length):
     assert not got[62].kept
 
 
+def test_outliers_in_small_groups_are_rejected(spark):
+    usual = plain_texts(60, 300)
+    # The only long texts: a usual one, and one of letters that stand apart.
+    rows = [(i, t, "en") for i, t in enumerate(usual)]
+    rows += [(60, plain_texts(1, 1200)[0], "en"), (61, " ".join("qxzjkvwbpfgmhdtlnrs"[i % 19] for i in np.random.default_rng(1).integers(0, 19, 1200)), "en")]
+    # A language with few texts of each size.
+    rows += [(100 + i, plain_texts(1, 30 << i % 5, i)[0], "xx") for i in range(12)]
+    got = {r.row.doc_id: r for r in fertility.judged(
+        spark.createDataFrame(rows, "doc_id long, text string, lang string"), tokenizer_file(VOCABULARY)).collect()}
+    assert not got[61].base_failed and not got[61].kept
+    assert [i for i, r in got.items() if not r.kept] == [61]
+
+
 def test_classifier_learns_a_style(spark):
     # Made-up examples: bad texts shout, good ones don't.
     rng = np.random.default_rng(2)
