@@ -371,9 +371,10 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = 50_000,
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """Per document, what the removal of repeated 400-byte strings takes and leaves."""
+    """Per document, what the removal of repeated 400-byte strings takes, and the text it leaves."""
     found = without_repeats(documents(spark, root).select("doc_id", "text"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["begin"])
     return found.select(
         "row.doc_id", (F.length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
-        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
