@@ -46,6 +46,5 @@ AIR = Feed("air_quality", "hourly", ("pm2_5", "european_aqi"), "hour", 7)
 
 FEEDS = {WEATHER.name: WEATHER, AIR.name: AIR}
 
-# Output column names of the series tables, per metric key.
-SERIES_COLUMNS = {"sunshine_duration": "sunshine_duration_seconds",
-                  "pm2_5": "pm2_5", "european_aqi": "european_aqi"}
+# Column names in the series tables of metrics that don't go by their key.
+SERIES_COLUMNS = {"sunshine_duration": "sunshine_duration_seconds"}

@@ -41,11 +41,20 @@ HOUR_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}\z"
 def json_object(text: Column, schema: T.StructType, options: dict | None = None) -> Column:
     """The text as a struct; NULL unless it is exactly one JSON object.
 
-    A parser given a struct stops at the object's end. As the element of an
-    array, text after the object or a second object shows.
+    A parser given a struct stops at the object's end. So the text is parsed
+    as the first element of an array whose second and last element is an end
+    mark: more text after the object displaces the mark or hides it.
     """
-    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), options or {})
-    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
+    marked = T.StructType([*schema.fields, T.StructField("_end", T.IntegerType())])
+    found = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":1}]')), T.ArrayType(marked), options or {})
+
+    def first_alone(elements: Column) -> Column:
+        first = F.get(elements, F.lit(0))
+        alone = (F.size(elements) == 2) & (F.get(elements, F.lit(1)).getField("_end") == 1)
+        return F.when(alone & first.isNotNull(), F.struct(*(first.getField(c).alias(c) for c in schema.fieldNames())))
+
+    # As an array's element, the parsed value has a name and is not parsed again for each use.
+    return F.get(F.transform(F.array(found), first_alone), F.lit(0))
 
 
 def parse_payload(feed: Feed, payload: Column | str = "payload_json") -> Column:
@@ -62,7 +71,7 @@ def parse_time(text: Column, feed: Feed) -> Column:
 
 
 def metric_columns(feed: Feed) -> list[str]:
-    return [SERIES_COLUMNS[m] for m in feed.metrics]
+    return [SERIES_COLUMNS.get(m, m) for m in feed.metrics]
 
 
 def expand_series(raw: DataFrame, feed: Feed, keep: Sequence[str] = ("run_ts", "city"),
@@ -81,7 +90,7 @@ def expand_series(raw: DataFrame, feed: Feed, keep: Sequence[str] = ("run_ts", "
     block = F.col("_block")
 
     def slot(t: Column, i: Column) -> Column:
-        values = [F.get(block.getField(m), i).alias(SERIES_COLUMNS[m]) for m in feed.metrics]
+        values = [F.get(block.getField(m), i).alias(SERIES_COLUMNS.get(m, m)) for m in feed.metrics]
         more = [fn(block.getField("time"), t, i).alias(name) for name, fn in extras.items()]
         return F.struct(t.alias("time_text"), i.alias("pos"), *values, *more)
 

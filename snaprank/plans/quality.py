@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from snaprank.feeds import AIR, FEEDS, WEATHER, Feed
 from snaprank.functions.geo import haversine_km
-from snaprank.functions.payload import JSON_OPTIONS, parse_time
+from snaprank.functions.payload import JSON_OPTIONS, json_object, parse_time
 from snaprank.session import warehouse_root
 from snaprank.sources.storage import TableStore
 from snaprank.sources.tables import (LOCATION_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, read_feeds,
@@ -45,22 +45,19 @@ def feeds_from_table(spark: SparkSession, root: str) -> list[Feed]:
     return out
 
 
-def is_one_value(text: Column) -> Column:
-    """Whether the text is one JSON value with nothing after it."""
-    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-
-
 def payload_parts(feed: Feed, payload: Column | str = "payload_json") -> dict[str, Column]:
-    """The three parses a payload check reads: JSON keys, typed block, block keys."""
+    """The two parses a payload check reads: the typed block and the block's keys.
+
+    The first is NULL unless the payload is one JSON object.
+    """
     p = F.col(payload) if isinstance(payload, str) else payload
     typed_schema = T.StructType([T.StructField("error", T.BooleanType())] + feed.payload_schema.fields)
     keys_schema = T.StructType([T.StructField(feed.block, T.MapType(T.StringType(), T.StringType()))])
-    return {"_top_keys": F.when(is_one_value(p), F.json_object_keys(p)),
-            "_typed": F.from_json(p, typed_schema, JSON_OPTIONS),
+    return {"_typed": json_object(p, typed_schema, JSON_OPTIONS),
             "_block_keys": F.from_json(p, keys_schema).getField(feed.block)}
 
 
-def reason_from_parts(feed: Feed, top_keys: Column, typed: Column, keys: Column) -> Column:
+def reason_from_parts(feed: Feed, typed: Column, keys: Column) -> Column:
     """The first reason a parsed payload cannot give a complete, well-formed series; NULL if none."""
     block = typed.getField(feed.block)
     time = block.getField("time")
@@ -73,7 +70,7 @@ def reason_from_parts(feed: Feed, top_keys: Column, typed: Column, keys: Column)
         malformed = malformed | arr.isNull()
         mismatch = mismatch | (F.size(arr) != F.size(time))
     bad_time = F.exists(time, lambda t: t.isNotNull() & parse_time(t, feed).isNull())
-    return (F.when(top_keys.isNull(), "not_json")
+    return (F.when(typed.isNull(), "not_json")
             .when(F.coalesce(typed.getField("error"), F.lit(False)), "error_body")
             .when(time.isNull(), "no_series")
             .when(missing, "metric_missing")
@@ -85,7 +82,7 @@ def reason_from_parts(feed: Feed, top_keys: Column, typed: Column, keys: Column)
 def payload_reason(feed: Feed, payload: Column | str = "payload_json") -> Column:
     """The first reason a payload cannot give a complete, well-formed series; NULL if none."""
     parts = payload_parts(feed, payload)
-    return reason_from_parts(feed, parts["_top_keys"], parts["_typed"], parts["_block_keys"])
+    return reason_from_parts(feed, *parts.values())
 
 
 def quarantine_frame(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -125,17 +122,24 @@ def _numeric(v: Column, path: str) -> Column:
 
 
 def header_frame(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Typed header fields of each payload; NULL when absent or of another JSON type."""
-    v = F.try_parse_json(F.when(is_one_value(F.col("payload_json")), F.col("payload_json")))
-    off_kind = F.schema_of_variant(F.try_variant_get(v, "$.utc_offset_seconds", "variant"))
-    tz_kind = F.schema_of_variant(F.try_variant_get(v, "$.timezone", "variant"))
-    out = raw.select(
-        F.lit(feed.name).alias("feed"), "run_ts", "city", "lat", "lon",
-        _numeric(v, "$.latitude").alias("grid_lat"), _numeric(v, "$.longitude").alias("grid_lon"),
-        F.when(off_kind == "BIGINT", F.try_variant_get(v, "$.utc_offset_seconds", "int"))
-         .alias("utc_offset_seconds"),
-        F.when(tz_kind == "STRING", F.try_variant_get(v, "$.timezone", "string")).alias("timezone"),
-        _numeric(v, "$.elevation").alias("elevation"))
+    """Typed header fields of each payload; NULL when absent or of another JSON type.
+
+    The payload is read as an array's first element, with an end mark after
+    it, so that text after the object shows.
+    """
+    v = F.col("_payload")
+    parsed = raw.select("run_ts", "city", "lat", "lon", F.try_parse_json(
+        F.concat(F.lit("["), "payload_json", F.lit(',{"_end":1}]'))).alias("_payload"))
+    alone = (F.try_variant_get(v, "$[1]._end", "int") == 1) & F.try_variant_get(v, "$[2]", "variant").isNull()
+    off_kind = F.schema_of_variant(F.try_variant_get(v, "$[0].utc_offset_seconds", "variant"))
+    tz_kind = F.schema_of_variant(F.try_variant_get(v, "$[0].timezone", "variant"))
+    fields = {
+        "grid_lat": _numeric(v, "$[0].latitude"), "grid_lon": _numeric(v, "$[0].longitude"),
+        "utc_offset_seconds": F.when(off_kind == "BIGINT", F.try_variant_get(v, "$[0].utc_offset_seconds", "int")),
+        "timezone": F.when(tz_kind == "STRING", F.try_variant_get(v, "$[0].timezone", "string")),
+        "elevation": _numeric(v, "$[0].elevation")}
+    out = parsed.select(F.lit(feed.name).alias("feed"), "run_ts", "city", "lat", "lon",
+                        *(F.when(alone, value).alias(name) for name, value in fields.items()))
     return out.withColumn("offset_km", haversine_km(F.col("lat"), F.col("lon"),
                                                     F.col("grid_lat"), F.col("grid_lon")))
 

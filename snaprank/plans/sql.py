@@ -34,7 +34,7 @@ def series_cte(feed: Feed, table: str, where: str = "", extra: str = "") -> str:
         f"json_extract(m_{m}, '$[*]'), lambda x: json_type(x) IN {_NUMERIC})), true) THEN m_{m} END AS m_{m}"
         for m in feed.metrics)
     metric_val = ",\n       ".join(
-        f"TRY_CAST(json_extract_string(m_{m}, '$[' || pos || ']') AS DOUBLE) AS {SERIES_COLUMNS[m]}"
+        f"TRY_CAST(json_extract_string(m_{m}, '$[' || pos || ']') AS DOUBLE) AS {SERIES_COLUMNS.get(m, m)}"
         for m in feed.metrics)
     keep = f"run_ts, city{extra}"
     return f"""(

@@ -7,17 +7,22 @@ from pyspark.sql import functions as F
 from snaprank.feeds import WEATHER
 from snaprank.functions.payload import expand_series
 from snaprank.plans.maintenance import export_csv
-from snaprank.plans.quality import decimal_text, payload_parts
+from snaprank.plans.quality import decimal_text, header_frame, payload_reason
 
 GOOD = '{"daily":{"time":["2026-10-05"],"sunshine_duration":[3600.0]}}'
 
 
 def test_only_a_single_object_gives_rows(spark):
-    texts = [GOOD, GOOD + " <html>", GOOD + GOOD, GOOD + "," + GOOD, "[1]", "", None]
+    after = [" <html>", GOOD, "," + GOOD, "]", "] <html>", ',{"_end":1}', ',{"_end":2}] x', ",", "}"]
+    texts = [GOOD, *(GOOD + a for a in after), "[1]", "[" + GOOD + "]", "null", "7", "", None]
     raw = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "run_ts int, payload_json string")
     assert [r.run_ts for r in expand_series(raw, WEATHER, keep=("run_ts",)).collect()] == [0]
-    keys = payload_parts(WEATHER)["_top_keys"]
-    assert [r.run_ts for r in raw.where(keys.isNotNull()).collect()] == [0]
+    reasons = {r.run_ts: r.reason for r in raw.select("run_ts", payload_reason(WEATHER).alias("reason")).collect()}
+    assert reasons == {i: "not_json" if i else None for i in range(len(texts))}
+    header = raw.select(F.lit(dt.datetime(2026, 10, 5)).alias("run_ts"), F.col("run_ts").cast("string").alias("city"),
+                        F.lit(1.0).alias("lat"), F.lit(1.0).alias("lon"),
+                        F.replace("payload_json", F.lit('{"daily"'), F.lit('{"elevation":5,"daily"')).alias("payload_json"))
+    assert [r.city for r in header_frame(header, WEATHER).where("elevation is not null").collect()] == ["0"]
 
 
 def test_bad_metric_array_is_void_and_line_break_spoils_a_date(spark):
