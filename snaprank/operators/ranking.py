@@ -105,6 +105,23 @@ def rank_within(df: DataFrame, within: Sequence[str], specs: Sequence[RankSpec],
     return out
 
 
+def tie_values(df: DataFrame, within: Sequence[str], score: str, tolerance: float) -> DataFrame:
+    """Add ``tie``: the smallest score of the group that is less than ``tolerance`` below the row's own.
+
+    Ranking by it treats nearly equal scores as ties. Distinct scores are
+    compared within narrow bands of values; one close to the band above also
+    counts there, so no task needs to sort a whole group.
+    """
+    distinct = df.groupBy(*within, F.col(score).alias("_score")).agg(F.lit(True).alias("_known")).where("_score is not null")
+    band = F.floor(F.col("_score") / (1000 * tolerance))
+    above = F.floor((F.col("_score") + tolerance) / (1000 * tolerance))
+    banded = distinct.select(*within, "_score", band.alias("_own"), F.explode(F.array_distinct(F.array(band, above))).alias("_band"))
+    near = Window.partitionBy(*within, "_band").orderBy(F.col("_score") / tolerance).rangeBetween(-1, Window.currentRow)
+    ties = (banded.withColumn("tie", F.min("_score").over(near)).where("_band = _own")
+            .select(*(F.col(c).alias(f"_of_{c}") for c in within), "_score", "tie"))
+    return df.join(ties, _same([*within, score], [*(f"_of_{c}" for c in within), "_score"]), "left").select(*df.columns, "tie")
+
+
 def global_rank(df: DataFrame, specs: Sequence[RankSpec], ranges: int | None = None) -> DataFrame:
     """Add one ``rank()`` column per spec, computed over all rows."""
     return rank_within(df, [], specs, ranges)

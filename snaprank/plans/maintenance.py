@@ -1,10 +1,9 @@
 """Maintenance of the raw logs and the derived tables.
 
 Each operation takes the stored logs (``RawLogs``) or the warehouse
-(``TableStore``) it works on. Whole-log rewrites commit a new version, so
-readers never see a half-applied rewrite; a run replacement touches only
-that run's folder. Rewrites read from the committed version and write a
-new one, so an interrupted rewrite leaves the old content current.
+(``TableStore``) it works on. New content is written beside the old and takes
+its place in one step, so readers never see half a change and an interrupted
+job leaves the old content in place.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import types as T
 
 from snaprank.feeds import AIR, WEATHER
 from snaprank.plans import rankings, series
-from snaprank.session import materialize, warehouse_root
+from snaprank.session import warehouse_root
 from snaprank.sources.logs import TARGET_ROWS_PER_FILE, RawLogs
 from snaprank.sources.storage import TableStore
 from snaprank.sources.tables import RAW_COLUMNS, read_air_raw, read_weather_raw
@@ -32,16 +31,14 @@ def _labelled(logs: RawLogs) -> DataFrame:
 
 def reset_logs(logs: RawLogs) -> DataFrame:
     """Empty both logs, keeping their schemas; returns the row counts read back."""
-    spark = logs.spark
     for f in FEED_NAMES:
-        logs.rewrite(f, logs.read(f).limit(0))
-    rows = [(logs.name(f), logs.count(f)) for f in FEED_NAMES]
-    return spark.createDataFrame(rows, COUNT_SCHEMA)
+        logs.drop_runs(f, logs.runs(f))
+    return logs.spark.createDataFrame([(logs.name(f), logs.count(f)) for f in FEED_NAMES], COUNT_SCHEMA)
 
 
 def replace_run(logs: RawLogs, feed: str, batch: DataFrame) -> DataFrame:
     """Replace every stored row of the batch's run(s) by the batch; returns the whole log."""
-    logs.replace_runs(feed, materialize(batch))
+    logs.replace_runs(feed, batch)
     return logs.read(feed)
 
 
@@ -53,12 +50,10 @@ def dedup_logs(logs: RawLogs) -> DataFrame:
 
 
 def apply_retention(logs: RawLogs, days: int = 7) -> DataFrame:
-    """Drop rows older than ``days`` before each log's newest run."""
+    """Drop runs older than ``days`` before each log's newest run; rewrites no kept row."""
     for f in FEED_NAMES:
-        current = logs.read(f)
-        cutoff = current.select(F.max("run_ts") - F.make_interval(days=F.lit(days))).scalar()
-        kept = logs.read(f, F.col("run_epoch") >= F.unix_seconds(cutoff))
-        logs.rewrite(f, kept.where(F.col("run_ts") >= cutoff))
+        runs = logs.runs(f)
+        logs.drop_runs(f, [run for run in runs if run < runs[-1] - days * 86_400])
     return _labelled(logs)
 
 

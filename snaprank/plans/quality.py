@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snaprank.feeds import AIR, FEEDS, WEATHER, Feed
+from snaprank.feeds import AIR, WEATHER, Feed
 from snaprank.functions.geo import haversine_km
 from snaprank.functions.payload import JSON_OPTIONS, json_object, parse_time
 from snaprank.session import warehouse_root
@@ -34,15 +34,15 @@ QUARANTINE_SCHEMA = T.StructType([
 LOG_SCHEMA = T.StructType([T.StructField("feed", T.StringType())] + RAW_SCHEMA.fields)
 
 
+def described_feed(row) -> Feed:
+    """The feed that a row of a feeds table describes."""
+    kind = "date" if row["block"] == "daily" else "hour"
+    return Feed(row["feed"], row["block"], tuple(row["metrics"]), kind, row["forecast_days"], row["zone"], row["base_url"])
+
+
 def feeds_from_table(spark: SparkSession, root: str) -> list[Feed]:
     """Feed descriptions from the feeds table (a fixed dimension of one row per feed)."""
-    out = []
-    for r in read_feeds(spark, root).collect():
-        base = FEEDS.get(r["feed"])
-        kind = base.time_kind if base else ("date" if r["block"] == "daily" else "hour")
-        out.append(Feed(r["feed"], r["block"], tuple(r["metrics"]), kind, r["forecast_days"],
-                        r["zone"], r["base_url"]))
-    return out
+    return [described_feed(row) for row in read_feeds(spark, root).collect()]
 
 
 def payload_parts(feed: Feed, payload: Column | str = "payload_json") -> dict[str, Column]:

@@ -25,8 +25,10 @@ CONNECTIONS_PER_TASK = 8
 URLS_PER_TASK = 200
 
 
-def fetch_once(url: str, timeout: float = TIMEOUT_SECONDS) -> str | None:
-    """The body of one GET as text, or None when no response arrived."""
+def fetch_once(url: str | None, timeout: float = TIMEOUT_SECONDS) -> str | None:
+    """The body of one GET as text, or None when no response arrived or there is no address."""
+    if not isinstance(url, str):
+        return None
     try:
         try:
             resp = urllib.request.urlopen(url, timeout=timeout)

@@ -1,29 +1,39 @@
-"""The append-only raw logs, stored as Parquet partitioned by run.
+"""The append-only raw logs, as catalog tables with one partition per run.
 
-Each feed's log is a table of a ``TableStore`` partitioned by ``run_epoch``
-(UTC seconds of ``run_ts``, a zone-free folder name), so a read that names
-the runs it wants opens only their folders. Appends are one job commit each; replacing a run
-overwrites only that run's folder; rewrites of the whole log (reset,
-deduplication, retention, compaction) commit a new version atomically.
+A partition points at a folder that was written in full before and never
+changes afterwards. So every change of a log is one change in the catalog:
+
+* an append adds its runs as new partitions; for a run that is stored already,
+  old and new rows are written to a new folder and its partition moves there;
+* replacing a run points its partition at the new folder;
+* retention drops partitions and rewrites nothing;
+* a rewrite of the whole log (deduplication, compaction) fills a new table
+  under another name, which becomes the log's newest version when renamed.
+
+Readers therefore find a run whole, old or new. The catalog also serves as the
+index of runs: the newest run is found without listing any folder. For logs to
+outlive a session, its catalog must be a lasting one.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
+import uuid
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from snaprank.sources.storage import TableStore
 from snaprank.sources.tables import RAW_COLUMNS, RAW_SCHEMA, RAW_TABLES
 
-RUN_PARTITION = T.StructType([T.StructField("run_epoch", T.LongType())])
-
 # Rows per written file when a log is rewritten. A raw row carries one
 # forecast payload (a few kB), so this gives files of a few hundred MB.
 TARGET_ROWS_PER_FILE = 100_000
 
 
 def with_run_partition(df: DataFrame) -> DataFrame:
+    """The raw columns and ``run_epoch``, the UTC seconds of ``run_ts``."""
     return df.select(*RAW_COLUMNS).withColumn("run_epoch", F.unix_seconds("run_ts"))
 
 
@@ -46,41 +56,132 @@ def file_layout(df: DataFrame, rows_per_file: int = TARGET_ROWS_PER_FILE) -> Dat
 
 
 class RawLogs:
-    """Both raw logs under one store root; ``feed`` is 'weather' or 'air_quality'."""
+    """The raw logs under one folder, one per feed ('weather', 'air_quality' or any other name)."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.store = TableStore(spark, root)
+        self.root = root.rstrip("/")
+        self.database = "logs_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
+        self.unused: list[str] = []
+        self._used: dict[tuple[str, int], str] = {}
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
 
     def name(self, feed: str) -> str:
-        return RAW_TABLES[feed]
+        """The log's name: fixed for the two standard feeds, else made of the feed's."""
+        plain = re.sub(r"[^0-9a-z]+", "_", feed.lower())
+        return RAW_TABLES.get(feed) or f"{plain}_{hashlib.sha1(feed.encode()).hexdigest()[:8]}_raw"
+
+    # -- catalog ------------------------------------------------------------
+    def _versions(self, feed: str) -> list[int]:
+        tables = self.spark.sql(f"SHOW TABLES IN {self.database} LIKE '{self.name(feed)}_v*'").collect()
+        return sorted(int(t.tableName.rpartition("_v")[2]) for t in tables)
+
+    def _table(self, feed: str) -> str:
+        """The log's newest version; an empty one is made for a new log."""
+        versions = self._versions(feed)
+        if not versions:
+            self._create(f"{self.name(feed)}_v1")
+        return f"{self.database}.{self.name(feed)}_v{versions[-1] if versions else 1}"
+
+    def _create(self, table: str) -> str:
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_SCHEMA)
+        self.spark.sql(f"CREATE TABLE {self.database}.{table} ({columns}, run_epoch BIGINT) USING parquet "
+                       f"PARTITIONED BY (run_epoch) LOCATION '{self.root}/{table}'")
+        return f"{self.database}.{table}"
+
+    def _write(self, rows: DataFrame, options: dict | None = None) -> dict[int, str]:
+        """Write rows to a new folder; returns the folder of each run."""
+        path = f"{self.root}/batches/{uuid.uuid4().hex}"
+        rows.write.options(**(options or {})).partitionBy("run_epoch").parquet(path)
+        written = self.spark.read.schema(rows.schema).parquet(path).select("run_epoch").distinct().collect()
+        return {r.run_epoch: f"{path}/run_epoch={r.run_epoch}" for r in written}
+
+    def _add(self, table: str, folders: dict[int, str]) -> None:
+        if folders:
+            self.spark.sql(f"ALTER TABLE {table} ADD " + " ".join(
+                f"PARTITION (run_epoch={run}) LOCATION '{path}'" for run, path in folders.items()))
+
+    def _left(self, feed: str, runs: Iterable[int], folders: dict[int, str]) -> None:
+        """Note that ``runs`` have left the folders that this object wrote for them, and where they are now."""
+        self.unused += [self._used.pop((feed, run)) for run in runs if (feed, run) in self._used]
+        self._used |= {(feed, run): path for run, path in folders.items()}
+
+    # -- reads ----------------------------------------------------------------
+    def runs(self, feed: str) -> list[int]:
+        """The run times in the log, in order, as UTC seconds; one catalog query."""
+        return sorted(int(p.partition.partition("=")[2]) for p in
+                      self.spark.sql(f"SHOW PARTITIONS {self._table(feed)}").collect())
 
     def read(self, feed: str, runs: Column | None = None) -> DataFrame:
         """The log, or only the runs whose ``run_epoch`` meets the condition ``runs``."""
-        return self.store.read(self.name(feed), RAW_SCHEMA, RUN_PARTITION, runs)
+        log = self.spark.table(self._table(feed))
+        return (log if runs is None else log.where(runs)).select(*RAW_COLUMNS)
+
+    def read_newest(self, feed: str) -> DataFrame:
+        """The rows of the newest run; opens no other folder."""
+        runs = self.runs(feed)
+        return self.read(feed, F.col("run_epoch") == (runs[-1] if runs else 0))
 
     def files(self, feed: str) -> int:
-        """Number of data files of the current version."""
+        """Number of data files of the log."""
         return len(self.read(feed).inputFiles())
 
+    def count(self, feed: str) -> int:
+        return self.read(feed).count()
+
+    # -- changes --------------------------------------------------------------
     def append(self, feed: str, rows: DataFrame) -> None:
-        """All rows in one commit: a failed job publishes nothing."""
-        self.store.append(self.name(feed), with_run_partition(rows), ["run_epoch"])
+        """All rows become visible at once, those for stored runs after the new runs.
 
-    def replace_runs(self, feed: str, rows: DataFrame) -> None:
-        """Overwrite the run folders present in ``rows``; other runs stay untouched."""
-        self.store.replace_partitions(self.name(feed), with_run_partition(rows), ["run_epoch"])
+        A failed job publishes nothing.
+        """
+        table, stored = self._table(feed), set(self.runs(feed))
+        folders = self._write(with_run_partition(rows))
+        late = [folders.pop(run) for run in stored & folders.keys()]
+        self._add(table, folders)
+        self._left(feed, (), folders)
+        if late:
+            runs = [int(path.rpartition("=")[2]) for path in late]
+            added = self.spark.read.schema(RAW_SCHEMA).parquet(*late)
+            self.replace_runs(feed, self.read(feed, F.col("run_epoch").isin(runs)).unionByName(added))
+            self.unused += late
 
-    def rewrite(self, feed: str, rows: DataFrame,
-                rows_per_file: int = TARGET_ROWS_PER_FILE) -> None:
-        """Commit ``rows`` as the whole new content of the log (readers see old or new).
+    def replace_runs(self, feed: str, rows: DataFrame) -> None:
+        """Replace the runs present in ``rows``, each in one step; other runs stay untouched."""
+        table, stored = self._table(feed), set(self.runs(feed))
+        folders = self._write(with_run_partition(rows))
+        self._add(table, {run: path for run, path in folders.items() if run not in stored})
+        for run in stored & folders.keys():
+            self.spark.sql(f"ALTER TABLE {table} PARTITION (run_epoch={run}) SET LOCATION '{folders[run]}'")
+        self._left(feed, folders, folders)
+
+    def drop_runs(self, feed: str, runs: Iterable[int]) -> None:
+        """Take whole runs out of the log in one step; no other file is touched."""
+        runs, table = list(runs), self._table(feed)
+        if runs:
+            self.spark.sql(f"ALTER TABLE {table} DROP " + ", ".join(f"PARTITION (run_epoch={run})" for run in runs))
+            self._left(feed, runs, {})
+
+    def rewrite(self, feed: str, rows: DataFrame, rows_per_file: int = TARGET_ROWS_PER_FILE) -> None:
+        """Make ``rows`` the whole new content of the log; readers see the old or the new one.
 
         The new version is laid out in files of about ``rows_per_file`` rows
         per run, so every rewrite also compacts.
         """
-        df = file_layout(with_run_partition(rows), rows_per_file)
-        self.store.replace(self.name(feed), df, ["run_epoch"],
-                           options={"maxRecordsPerFile": str(rows_per_file)})
+        replaced = self.runs(feed)
+        folders = self._write(file_layout(with_run_partition(rows), rows_per_file), {"maxRecordsPerFile": str(rows_per_file)})
+        new = self._create(f"{self.name(feed)}_{uuid.uuid4().hex}")
+        self._add(new, folders)
+        self.spark.sql(f"ALTER TABLE {new} RENAME TO {self.database}.{self.name(feed)}_v{self._versions(feed)[-1] + 1}")
+        self._left(feed, replaced, folders)
 
-    def count(self, feed: str) -> int:
-        return self.read(feed).count()
+    def clear_unused(self) -> int:
+        """Delete the folders that this object wrote and the logs no longer use; returns their number.
+
+        Call it once no reader that started before the last change is left.
+        """
+        jvm, cleared = self.spark._jvm, len(self.unused)
+        while self.unused:
+            path = jvm.org.apache.hadoop.fs.Path(self.unused.pop())
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        return cleared

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-TABLES = ("feeds", "locations", "weather_raw", "air_raw", "fetch_log")
+TABLES = ("feeds", "locations", "weather_raw", "air_raw", "fetch_log", "extra_feeds", "responses")
 
 
 def data_root(name: str) -> str:
