@@ -67,25 +67,26 @@ def rank_within(df: DataFrame, within: Sequence[str], specs: Sequence[RankSpec],
     A row's rank is one plus the number of its group's rows with a strictly
     better score, so only the distinct scores need ordering. Rows are counted
     per group and distinct score (partial aggregation collapses a score
-    shared by millions of rows to one row before the shuffle). The quantile
-    cuts are taken over the distinct scores of all groups, so no range of any
-    group holds more than about one part in ``ranges`` of them, however large
-    the group is. The ranks are joined back on group and score; a hot score
+    shared by millions of rows to one row before the shuffle). One pass takes
+    the quantile cuts of all scores over all groups, so a range of any group
+    holds about one part in ``ranges`` of all rows at most, besides a score
+    that they share. The ranks are joined back on group and score; a hot score
     is a hot join key on the row side only, which adaptive execution splits.
-    The input is checkpointed once, since the quantile pass and the ranking
-    both read it.
+    The input is stored once, since the quantile pass and the ranking both
+    read it.
     """
     n = ranges or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2)
     base = materialize(df)
     probs = [i / n for i in range(1, n)]
     groups = [f"_group{i}" for i in range(len(within))]
+    quantiles = base.agg(*(F.percentile_approx(F.col(s.score).cast("double"), probs, 10000).alias(f"_{i}")
+                           for i, s in enumerate(specs))).first()
     out = base
     for i, s in enumerate(specs):
         key = f"_score{i}"
         counts = base.groupBy(*(F.col(c).alias(g) for c, g in zip(within, groups)),
                               F.col(s.score).alias(key)).agg(F.count(F.lit(1)).alias("_n"))
-        found = counts.agg(F.percentile_approx(F.col(key).cast("double"), probs, 10000)).first()[0]
-        cuts = sorted({float(c) for c in (found or []) if c is not None})
+        cuts = sorted({float(c) for c in (quantiles[i] or []) if c is not None})
         by_key = RankSpec(key, s.out, s.descending, s.nulls_first)
         tagged = counts.withColumn("_range", _range_index(F.col(key), cuts, by_key))
 

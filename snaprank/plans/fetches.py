@@ -16,7 +16,7 @@ from snaprank.plans.quality import (REQUEST_URL_BUILD_SQL, feeds_from_table, loc
                                     reason_from_parts, reason_sql, request_url)
 from snaprank.session import warehouse_root
 from snaprank.sources.storage import TableStore
-from snaprank.sources.tables import read_locations, read_raw, read_table, table_path
+from snaprank.sources.tables import RAW_TABLES, read_locations, read_raw, read_table, table_path
 
 FETCH_SCHEMA = T.StructType([
     T.StructField("run_ts", T.TimestampType()),
@@ -54,6 +54,28 @@ def run_latency(spark: SparkSession, root: str) -> DataFrame:
     return runs.withColumn("spread_seconds", seconds_between("first_fetch", "last_fetch"))
 
 
+def request_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Requests whose answers and stored rows don't match, with what is wrong.
+
+    'unanswered': neither an answer nor a row; 'lost': fewer rows than
+    answers; 'repeated': more; 'unlogged': rows that no answered request
+    explains. A log line written twice counts once. Both sides are counted
+    before they meet, so only one row per request is joined.
+    """
+    key = ["feed", "run_ts", "city", "request_url"]
+    none = F.lit(0).cast("long")
+    logged = read_table(spark, root, "fetch_log", FETCH_SCHEMA).distinct().select(
+        *key, F.col("fetched_at").isNotNull().cast("long").alias("answers"), none.alias("stored_rows"))
+    stored = [read_raw(spark, root, feed).groupBy("run_ts", "city", "request_url").agg(F.count("*").alias("stored_rows"))
+              .select(F.lit(feed).alias("feed"), *key[1:], none.alias("answers"), "stored_rows") for feed in RAW_TABLES]
+    counts = logged.unionByName(stored[0]).unionByName(stored[1]).groupBy(*key).agg(
+        F.sum("answers").alias("answers"), F.sum("stored_rows").alias("stored_rows"))
+    answers, rows = F.col("answers"), F.col("stored_rows")
+    finding = (F.when((answers == 0) & (rows == 0), "unanswered").when(answers == 0, "unlogged")
+               .when(answers > rows, "lost").when(answers < rows, "repeated"))
+    return counts.withColumn("finding", finding).where("finding is not null")
+
+
 def requests_to_repeat(locations: DataFrame, raw: DataFrame, feed: Feed) -> DataFrame:
     """Locations for which the newest run in ``raw`` holds no sound response.
 
@@ -134,3 +156,15 @@ STREAM_FETCH_HEALTH_SQL = """SELECT feed, date_trunc('hour', requested_at) AS ho
   count(*) FILTER (WHERE fetched_at IS NOT NULL AND status >= 400) AS errors,
   max((epoch_us(fetched_at) - epoch_us(requested_at)) / 1e6) AS slowest_seconds
 FROM (SELECT DISTINCT * FROM fetch_log) l GROUP BY ALL"""
+
+REQUEST_RECONCILIATION_SQL = """
+WITH l AS (SELECT feed, run_ts, city, request_url, count(fetched_at) AS answers
+           FROM (SELECT DISTINCT * FROM fetch_log) d GROUP BY ALL),
+r AS (SELECT feed, run_ts, city, request_url, count(*) AS stored_rows
+      FROM (SELECT 'weather' AS feed, * FROM weather_raw UNION ALL SELECT 'air_quality', * FROM air_raw) b GROUP BY ALL),
+j AS (SELECT feed, run_ts, city, request_url, coalesce(answers, 0) AS a, coalesce(stored_rows, 0) AS s
+      FROM l FULL OUTER JOIN r USING (feed, run_ts, city, request_url))
+SELECT *, CASE WHEN a = 0 AND s = 0 THEN 'unanswered' WHEN a = 0 THEN 'unlogged'
+               WHEN a > s THEN 'lost' ELSE 'repeated' END AS finding
+FROM j WHERE a <> s OR a = 0
+"""

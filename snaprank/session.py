@@ -68,9 +68,8 @@ def warehouse_root(spark: SparkSession, source_root: str | None = None) -> str:
 
 
 def materialize(df):
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` computed once: written to the shared checkpoint folder and read back."""
+    return RoundStore(df.sparkSession, "materialized").write(df)
 
 
 class RoundStore:
