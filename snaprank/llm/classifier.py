@@ -123,10 +123,8 @@ def logistic_fit(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(fit[0]), float(fit[1])
 
 
-def fit(texts: list[bytes], good: np.ndarray) -> tuple[np.ndarray, float, float]:
+def fit(rows: list[np.ndarray], good: np.ndarray) -> tuple[np.ndarray, float, float]:
     """Model, slope and offset. The curve is fitted to margins of rows that their model has not seen."""
-    features = Features()
-    rows = [features.places(t) for t in texts]
     margins = np.zeros(len(rows))
     fold = np.arange(len(rows)) % FOLDS
     for f in range(FOLDS):
@@ -139,19 +137,20 @@ def fit(texts: list[bytes], good: np.ndarray) -> tuple[np.ndarray, float, float]
 def trained(examples: DataFrame, sample: int = SAMPLE) -> bytes:
     """Fit on at most ``sample`` rows of (text, good), chosen by a hash of the text.
 
-    One task fits the model, so the sample's size bounds its memory; the
-    model, of fixed size, is all that comes back. With one class only or no
+    One task fits the model. It keeps the places of each text's indicators, not
+    the text, so the sample's size bounds its memory; the model, of fixed
+    size, is all that comes back. With one class only or no
     rows at all there is nothing to learn: every score is then 1, 0 or 0.5.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, good = [], []
+        rows, good, features = [], [], Features()
         for batch in batches:
-            for part, some in slices(batch):
-                texts += some
+            for part, texts in slices(batch):
+                rows += [features.places(t) for t in texts]
                 good += part.column("good").to_pylist()
         good = np.array(good, bool)
         if len(set(good.tolist())) == 2:
-            model, slope, offset = fit(texts, good)
+            model, slope, offset = fit(rows, good)
         else:
             model, slope = np.zeros(2 * PLACES + 1), 0.0
             offset = 0.0 if not len(good) else 30.0 if good[0] else -30.0

@@ -44,6 +44,7 @@ DOCUMENT = np.dtype([("id", "<i8"), ("known", "u1"), ("count", "<u4")])
 BLOCK = 4096
 PACKED_SHARE = 0.95
 FRAME_VALUES = 1 << 20
+FRAMES_PER_FILE = 16
 END = 2
 
 
@@ -99,12 +100,14 @@ def frames(content: bytes) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         at += size + 1
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int = END) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int = END,
+                      frames_per_file: int = FRAMES_PER_FILE) -> None:
     """Write the ids of every text, in ascending doc_id order, as files under ``path``.
 
     Each text is followed by the id ``end``. Null texts count as empty, rows
     without doc_id come first, and rows that share one follow each other. File
-    names sort in the order of the documents.
+    names sort in the order of the documents. A file is read as one value, so
+    it holds a bounded number of frames.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, frame = TextEncoder(tokenizer), TaskContext.get().partitionId(), 0
@@ -125,7 +128,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int = END
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     order = ["doc_id", F.xxhash64("text")]
     (rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, "frame binary")
-     .select(F.col("frame").cast("string").alias("value")).write.option("lineSep", "\n").text(path))
+     .select(F.col("frame").cast("string").alias("value")).write.options(lineSep="\n", maxRecordsPerFile=frames_per_file).text(path))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -31,11 +31,19 @@ TEMPLATES = [
     ("apache-2", "licensed under the apache license version 2 0", "apache license version 2"),
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
     ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
+    ("cc-by-sa", "cc by sa", "cc by sa"),
+    ("cc0", "cc0 1 0 universal", "cc0 1 0"),
     ("gpl-3", "this work is licensed under the gnu general public license version 3",
      "gnu general public license version 3"),
     ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license",
      "gnu general public license"),
     ("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2"),
+    ("mpl-2", "subject to the terms of the mozilla public license version 2 0", "mozilla public license version 2"),
+    ("lgpl", "under the terms of the gnu lesser general public license", "gnu lesser general public license"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee",
+     "permission to use copy modify and or distribute this software"),
+    ("zlib", "in no event will the authors be held liable for any damages arising from the use of this software",
+     "in no event will the authors be held liable"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
      "redistribution and use in source and binary forms"),
     ("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered software"),

@@ -26,7 +26,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from snaprank.llm.common import documents, slices, stored
 from snaprank.llm.components import connected_roots
@@ -53,23 +52,18 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(majority, bitorder="little").view(np.int64)[0])
 
 
-def fingerprinted(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """Each row as struct ``row``, with its text's ``fingerprint``."""
+def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
+    """(doc_id, digest, fingerprint) per row of ``docs``; ``digest`` tells texts with one id apart."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in slices(batch, batch.column("row").field("text").cast(pa.string())):
+            for part, texts in slices(batch):
                 yield pa.record_batch({
-                    "row": part.column("row"),
+                    "doc_id": part.column("doc_id"), "digest": part.column("digest"),
                     "fingerprint": pa.array([fingerprint(t, shingle_words) for t in texts], pa.int64())})
 
-    rows = docs.select(F.struct("*").alias("row"))
-    return rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField("fingerprint", T.LongType())]))
-
-
-def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """(doc_id, fingerprint) per row of ``docs``."""
-    return fingerprinted(docs.select("doc_id", "text"), shingle_words).select(
-        F.col("row.doc_id").cast("long").alias("doc_id"), "fingerprint")
+    text = F.col("text").cast("string")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("digest"), text.alias("text")).mapInArrow(
+        run, "doc_id long, digest long, fingerprint long")
 
 
 class Ring:
@@ -108,21 +102,21 @@ class Ring:
         return keep
 
 
-def forest(values: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that span each group of close values: one link per value at most."""
+def forest(values: np.ndarray, ring: Ring, start: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that span each group of values linked from ``start`` on: one link per value at most."""
     left, right = [], []
     rest = values
     while len(rest):
         frontier, rest = [rest[0]], rest[1:]
         while frontier and len(rest):
             value = frontier.pop()
-            near = np.bitwise_count(rest ^ value) <= max_bits
-            if near.any():
+            near = ring.linked(np.full(len(rest), value), rest, np.full(len(rest), start))
+            if len(near):
                 found = rest[near]
                 left.append(np.full(len(found), value))
                 right.append(found)
                 frontier.extend(found)
-                rest = rest[~near]
+                rest = np.delete(rest, near)
     none = values[:0]
     return np.concatenate(left or [none]), np.concatenate(right or [none])
 
@@ -144,7 +138,7 @@ def bucket_links(keys: np.ndarray, values: np.ndarray, ring: Ring) -> tuple[np.n
         right.append(b[keep])
         step += 1
     for i in np.flatnonzero(sizes > SMALL_BUCKET):
-        a, b = forest(values[bounds[i]:bounds[i + 1]], ring.max_bits)
+        a, b = forest(values[bounds[i]:bounds[i + 1]], ring, int(keys[bounds[i]] & 255) >> 1)
         left.append(a)
         right.append(b)
     none = values[:0]
@@ -215,12 +209,16 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: i
     among equal ids the one whose text hashes lowest.
     """
     prints = stored(fingerprints(docs, shingle_words), "simhash")
-    order = F.struct(F.col("first").isNull(), "first", "fingerprint")
-    kept = (fingerprint_groups(prints, max_bits).groupBy("root")
-            .agg(F.min_by("fingerprint", order).alias("fingerprint")).select("fingerprint"))
-    rank = F.struct(F.col("row.doc_id").isNull(), "row.doc_id", F.xxhash64("row.text"))
-    return (fingerprinted(docs, shingle_words).join(kept, "fingerprint", "left_semi")
-            .groupBy("fingerprint").agg(F.min_by("row", rank).alias("row")).select("row.*"))
+    # Chosen on narrow rows, first among equal fingerprints and then within each group.
+    row = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "digest")
+    kept = (prints.groupBy("fingerprint").agg(F.min(row).alias("best"))
+            .join(fingerprint_groups(prints, max_bits), "fingerprint").groupBy("root").agg(F.min("best").alias("best"))
+            .select(F.col("best.doc_id").alias("kept_id"), F.col("best.digest").alias("kept_digest")))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"),
+                       F.xxhash64(F.col("text").cast("string")).alias("digest"))
+    same = (F.col("digest") == F.col("kept_digest")) & F.col("id").eqNullSafe(F.col("kept_id"))
+    # Only rows with the same id and text still meet here.
+    return rows.join(kept, same, "left_semi").groupBy("digest", "id").agg(F.any_value("row").alias("row")).select("row.*")
 
 
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -13,8 +13,13 @@ import os
 import re
 import struct
 
-REMEMBERED = 750_000
+REMEMBERED_BYTES = 200 << 20  # of pieces and their ids, with what Python needs to hold them
+ENTRY_BYTES = 170
+LONGEST = 200  # characters of a piece worth remembering
+_SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"  # as the tokenizers see white space
 _WIDE_GAP = re.compile(r"\s\s")
+# Of a wide gap, the last white-space character belongs to the word after it.
+_GAPS_AND_WORDS = re.compile(f"{_SPACE}+(?={_SPACE}{_OTHER})|{_SPACE}?{_OTHER}+|{_SPACE}+")
 # A word of Latin letters with marks after it: both tokenizer kinds cut between the two.
 _MARKED_WORD = re.compile(r"(\s?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
 _WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
@@ -34,8 +39,9 @@ class TextEncoder(dict):
 
     Files whose normalizer folds white space drop it altogether, so words are
     encoded alone. In byte-level files a space belongs to the word after it
-    and a line break is a token; texts with wider gaps are encoded whole. As a
-    dictionary, it holds the ids of the pieces seen so far.
+    and a line break is a token; the rest of a wider gap is a piece of its own.
+    As a dictionary, it holds the ids of the pieces seen so far, up to a number
+    of bytes; long pieces are encoded each time.
     """
 
     def __init__(self, path: str):
@@ -49,18 +55,22 @@ class TextEncoder(dict):
             normalizer = json.dumps(json.load(f)["normalizer"])
         self.drops_space, self.lower_case = normalizer != "null", '"Lowercase"' in normalizer
         self.parts: dict[str, bytes] = {}
+        self.held = [0, 0]
 
     def encode(self, text: bytes) -> bytes:
-        for seen in (self, self.parts):  # apart, so that one helps to fill the other again
-            if len(seen) > REMEMBERED:
+        for i, seen in enumerate((self, self.parts)):  # apart, so that one helps to fill the other again
+            if self.held[i] > REMEMBERED_BYTES // 2:
                 seen.clear()
+                self.held[i] = 0
         return b"".join(map(self.__getitem__, text.split() if self.drops_space else _pieces(text.decode())))
 
     def __missing__(self, piece) -> bytes:
         text = piece.decode() if self.drops_space else _spelled(piece)
         marked = _MARKED_WORD.fullmatch(text)
         ids = self._part(marked[1]) + self._part(marked[2]) if marked else self._part(text)
-        self[piece] = ids
+        if len(text) <= LONGEST:
+            self[piece] = ids
+            self.held[0] += ENTRY_BYTES + len(text) + len(ids)
         return ids
 
     def _part(self, text: str) -> bytes:
@@ -72,7 +82,9 @@ class TextEncoder(dict):
                 ids = _packed([t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(_SPELLING))])
             else:
                 ids = _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
-            self.parts[text] = ids
+            if len(text) <= LONGEST:
+                self.parts[text] = ids
+                self.held[1] += ENTRY_BYTES + len(text) + len(ids)
         return ids
 
 
@@ -81,9 +93,10 @@ def _packed(ids: list[int]) -> bytes:
 
 
 def _pieces(text: str) -> list:
-    """Words that follow a space; with its line break one that follows that; the first as a tuple."""
+    """Words that follow a space; with its line break one that follows that; others, and gaps, as tuples."""
     if _WIDE_GAP.search(text):
-        return [(text,)]
+        found = _GAPS_AND_WORDS.findall(text)
+        return [p[1:] if p[0] == " " and not p[1:2].isspace() and len(p) > 1 else (p,) for p in found]
     first, *rest = text.replace("\n", " \n").split(" ")
     return [(first,), *rest]
 

@@ -1,5 +1,6 @@
 """Near duplicates and repeated passages against brute-force versions."""
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -81,13 +82,29 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert kept.columns == docs.columns and kept.count() == count
 
 
-def test_large_bucket_keeps_links_connected():
-    import numpy as np
+@pytest.mark.parametrize("small", [0, 3, 48])
+def test_buckets_of_any_size_keep_groups_together(spark, monkeypatch, small):
+    """Fingerprints scattered around a few centres, in few buckets, against all pairs."""
+    rng = random.Random(1)
+    monkeypatch.setattr(simhash, "SMALL_BUCKET", small)
+    centres = [rng.getrandbits(64) for _ in range(3)]
+    values = sorted({c ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 5))) for c in centres for _ in range(120)})
+    signed = [v - (1 << 64) if v >> 63 else v for v in values]
+    prints = spark.createDataFrame(list(enumerate(signed)), "doc_id long, fingerprint long")
+    root = {r.first: r.root for r in simhash.fingerprint_groups(prints).collect()}
+    for i, a in enumerate(values):
+        for j in range(i):
+            assert (a ^ values[j]).bit_count() > 4 or root[i] == root[j]
+    found = simhash.close_pairs(prints).collect()
+    assert all(((r.a ^ r.b) & (2**64 - 1)).bit_count() <= 4 for r in found)
+
 
-    rng = np.random.default_rng(1)
-    flips = np.array([sum(1 << int(b) for b in rng.choice(64, 2, replace=False)) for _ in range(200)], np.uint64)
-    a, b = simhash.forest(np.unique(flips), 4)
-    assert len(a) == len(np.unique(flips)) - 1 and (np.bitwise_count(a ^ b) <= 4).all()
+def test_one_row_stays_of_each_group(spark):
+    text = "made up words that stand in both of the texts here and there"
+    rows = [(9, text, "x"), (4, text.upper(), "y"), (4, text.upper(), "y"), (None, text, "z"), (None, None, "n"), (7, None, "e"), (8, "", "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, digest string")
+    kept = simhash.without_near_duplicates(docs)
+    assert kept.columns == docs.columns and sorted(tuple(r) for r in kept.collect()) == [(4, text.upper(), "y"), (7, None, "e")]
 
 
 def test_no_rows(no_docs):

@@ -117,7 +117,7 @@ def test_classifier_learns_a_style(spark):
 def test_license_places(spark):
     texts = ["Released Under the MIT-License. under the mit license under the mit license", "CC BY-NC 4.0", None, "",
              "the apache license, version 2", "This work is licensed under the GNU General Public License, version 3.",
-             "mit license apart", "é under the mit licenses"]
+             "mit license apart", "é under the mit licenses", "Text is CC BY-SA, pictures too.", "by cc and sa"]
     rows = list(enumerate(texts))
     got = {r.row.doc_id: r for r in licenses.scanned(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     for i, text in rows:
@@ -129,6 +129,7 @@ def test_license_places(spark):
         assert (r.n_words, r.n_base, r.base_labels) == (len(words), len(places), ",".join(sorted({p[1] for p in places})))
         assert (r.first_word, r.last_word) == (min(places)[0], max(places)[0]) if places else r.first_word is None
     assert got[5].labels == "gpl-3" and got[5].score == 1.0 and got[7].labels == ""
+    assert got[8].labels == "cc-by-sa" and got[9].labels == ""
 
 
 def test_no_rows(no_docs):

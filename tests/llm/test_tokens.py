@@ -6,10 +6,11 @@ import zlib
 import numpy as np
 import pytest
 
-from snaprank.llm import idfiles, packing, transducer
+from snaprank.llm import idfiles, packing, tokens, transducer
 from snaprank.llm.tokens import TextEncoder, tokenizer_file
 
 ODD = ["", "a b", " a", "a ", "a\nb", "a \nb", "\n", "\n\nx", "x\ty z", "é ́x", "a<|endoftext|>b <|endoftext|> c",
+       "one\n\ntwo  three\t\tfour \n five\r\n\r\nsix   ", "  \x1c  a", " \n b", "a \u00a0 b\u3000\u3000c", "   ", "x" * 900,
        "don't  we'll", "x  y", "x 　y", "a\x1cb c", "ΑΣ ΣΑΣ", "Ab12 3,4!! 5\r\n7", "\n a", "Größe, ÉTÉ!"]
 
 
@@ -21,6 +22,17 @@ def test_word_by_word_ids_equal_whole_text_ids(name, rows):
         assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == want, text[:50]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_memory_holds_no_long_piece_and_is_bounded(monkeypatch, name):
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 40_000)
+    encoder = TextEncoder(tokenizer_file(name))
+    for n in range(60):
+        encoder.encode(" ".join(f"w{n}x{i}" for i in range(50)).encode() + b"\n\n" + b"ab" * 5000)
+        held = [(k, v) for seen in (encoder, encoder.parts) for k, v in seen.items()]
+        assert max(len(k[0] if isinstance(k, tuple) else k) for k, _ in held) <= tokens.LONGEST + 1
+        assert sum(len(v) + 170 for _, v in held) < 80_000
+
+
 def test_shortest_path_equals_best_of_all_segmentations():
     machine = transducer.Transducer(tokenizer_file("piece_bpe_32k.model"))
     from sentencepiece import SentencePieceProcessor
@@ -52,9 +64,12 @@ def test_blocks_give_back_their_values(values):
     assert table["known"].tolist() == [0, 1] and table["count"].tolist() == [len(values)] * 2
 
 
-def test_token_files_keep_ids_and_order(spark, docs, rows, scratch_dir):
+def test_token_files_keep_ids_and_order(spark, docs, rows, scratch_dir, monkeypatch):
     path = tokenizer_file("word_bpe_49k.json")
-    idfiles.write_token_files(docs, f"{scratch_dir}/ids", path)
+    monkeypatch.setattr(idfiles, "FRAME_VALUES", 300)
+    idfiles.write_token_files(docs.coalesce(1), f"{scratch_dir}/ids", path, frames_per_file=2)
+    files = list(spark.read.format("binaryFile").load(f"{scratch_dir}/ids").toLocalIterator())
+    assert len(files) > 8 and all(len(list(idfiles.frames(bytes(f.content)))) <= 2 for f in files)
     got = idfiles.read_token_files(spark, f"{scratch_dir}/ids").orderBy("shard", "frame", "place").collect()
     ids = [-1 if r.doc_id is None else r.doc_id for r in got]
     assert ids == sorted(ids)
