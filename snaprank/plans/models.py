@@ -17,7 +17,7 @@ the persistence baseline (earlier forecast taken as final).
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from snaprank.plans.revisions import hourly_pm25_values
 from snaprank.session import materialize
 
 HOLDOUT = 0.2
+HASHED_COLUMNS = 1024
 METRICS_SCHEMA = T.StructType([
     T.StructField("model", T.StringType()),
     T.StructField("split", T.StringType()),
@@ -51,16 +52,16 @@ def final_forecast_pairs(values: DataFrame, holdout: float = HOLDOUT) -> DataFra
 
 
 def final_forecast_pipeline() -> Pipeline:
-    """Linear model on forecast, runs ahead, their product, hour of day and location."""
+    """Linear model on forecast, runs ahead, their product, hour of day and location.
+
+    Hours and locations are hashed into a fixed number of columns, so neither
+    the model's size nor the way it is solved depends on how many there are.
+    """
     stages = [
-        StringIndexer(inputCol="hour", outputCol="_hour_i", handleInvalid="keep"),
-        StringIndexer(inputCol="city", outputCol="_city_i", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["_hour_i", "_city_i"], outputCols=["_hour_v", "_city_v"],
-                      handleInvalid="keep"),
-        VectorAssembler(inputCols=["forecast", "runs_ahead", "_lead_x_forecast", "_hour_v", "_city_v"],
-                        outputCol="_features"),
+        FeatureHasher(inputCols=["hour", "city"], outputCol="_hashed", numFeatures=HASHED_COLUMNS),
+        VectorAssembler(inputCols=["forecast", "runs_ahead", "_lead_x_forecast", "_hashed"], outputCol="_features"),
         LinearRegression(featuresCol="_features", labelCol="final", predictionCol="predicted",
-                         regParam=1e-6, elasticNetParam=0.0),
+                         regParam=1e-6, elasticNetParam=0.0, solver="normal"),
     ]
     return Pipeline(stages=stages)
 
