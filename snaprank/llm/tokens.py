@@ -13,7 +13,7 @@ import os
 import re
 import struct
 
-REMEMBERED_BYTES = 200 << 20  # of pieces and their ids, with what Python needs to hold them
+REMEMBERED_BYTES = 280 << 20  # of pieces and their ids, with what Python needs to hold them
 ENTRY_BYTES = 170
 LONGEST = 200  # characters of a piece worth remembering
 _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"  # as the tokenizers see white space
