@@ -79,7 +79,9 @@ class TextEncoder(dict):
             if _WORD.fullmatch(text):
                 # Such a word is not split further, so the merges can start at once.
                 word = text.lower() if self.lower_case else text
-                ids = _packed([t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(_SPELLING))])
+                spelled = (word.replace(" ", _SPELLING[0x20]) if word.isascii()
+                           else word.encode().decode("latin-1").translate(_SPELLING))
+                ids = _packed([t.id for t in self.model.tokenize(spelled)])
             else:
                 ids = _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
             if len(text) <= LONGEST:
