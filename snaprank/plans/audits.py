@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from snaprank.feeds import AIR, WEATHER, Feed
 from snaprank.functions.payload import parse_payload, parse_time
+from snaprank.operators.ranking import RankSpec, global_rank
 from snaprank.operators.snapshots import latest_snapshot
 from snaprank.plans.series import newest_series_rows
 from snaprank.plans.sql import AIR_SERIES_NEWEST, WEATHER_SERIES_NEWEST, series_cte
@@ -194,8 +195,7 @@ def run_city_churn(spark: SparkSession, root: str) -> DataFrame:
 def city_run_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Weather runs missing a location between its first and last appearance."""
     raw = read_weather_raw(spark, root)
-    runs = raw.select("run_ts").distinct().withColumn(
-        "idx", F.row_number().over(Window.orderBy("run_ts")))
+    runs = global_rank(raw.select("run_ts", F.unix_micros("run_ts").alias("at")).distinct(), [RankSpec("at", "idx")]).drop("at")
     seen = raw.select("city", "run_ts").distinct().join(runs, "run_ts")
     prev_idx = F.lag("idx").over(Window.partitionBy("city").orderBy("idx"))
     gaps = (seen.select("city", "idx", prev_idx.alias("prev_idx"))

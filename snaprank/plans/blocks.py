@@ -22,6 +22,7 @@ from snaprank.plans.ingest import run_requests, run_time
 from snaprank.plans.quality import feeds_from_table
 from snaprank.operators.ranking import rank_within
 from snaprank.operators.snapshots import latest_snapshot
+from snaprank.operators.totals import exact_sum
 from snaprank.plans.rankings import (AQI_RANK, PM25_RANK, SUNSHINE_RANK, air_scores,
                                      sunshine_scores)
 from snaprank.plans.series import WEATHER_DAILY_SCHEMA, newest_series_rows
@@ -101,7 +102,7 @@ def air_history_rows(spark: SparkSession, root: str) -> DataFrame:
 def group_sum(spark: SparkSession, root: str) -> DataFrame:
     """Sunshine seconds per run and location over every run; an all-NULL group gives NULL."""
     return (weather_history_rows(spark, root).groupBy("run_ts", "city")
-            .agg(F.sum("sunshine_duration_seconds").alias("sunshine_seconds")))
+            .agg(exact_sum(F.col("sunshine_duration_seconds")).alias("sunshine_seconds")))
 
 
 def unit_convert(spark: SparkSession, root: str) -> DataFrame:

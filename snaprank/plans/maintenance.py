@@ -91,8 +91,12 @@ def derived_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """One ordered CSV file with a header; NULL as an empty field, RFC 4180 quoting."""
-    (df.coalesce(1).write.mode("overwrite").option("header", True).option("nullValue", "")
+    """CSV files with a header line each; NULL as an empty field, RFC 4180 quoting.
+
+    The rows of a sorted ``df`` keep their order within the files and from one
+    file name to the next.
+    """
+    (df.write.mode("overwrite").option("header", True).option("nullValue", "")
        .option("emptyValue", '""').option("quoteAll", False).option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .option("encoding", "UTF-8").csv(path))
@@ -101,8 +105,8 @@ def export_csv(df: DataFrame, path: str) -> None:
 def report_export(spark: SparkSession, root: str) -> DataFrame:
     """Write both reports as CSV folders in report order; return the data lines read back.
 
-    A report holds one row per location, so a single output file keeps the
-    order without a global merge of many files.
+    Reports are sorted in ranges, one file each, so no task holds a whole
+    report. Small ones end up in one file.
     """
     base = warehouse_root(spark, root) + "/reports"
     daily = series.weather_daily_frame(read_weather_raw(spark, root))

@@ -5,7 +5,8 @@ rows but no value), sunniest first, NULL totals last. Clean air: unweighted
 means of PM2.5 and European AQI, each with its own count, ranked
 independently, lowest first, NULL means first (a location without readings
 ranks as cleanest). Ties share a rank with a gap. Every series row counts,
-so a repeated raw row adds its days again.
+so a repeated raw row adds its days again. Totals and means don't depend on
+the order of rows, so equal locations always tie.
 
 Rankings of the newest run use ``global_rank`` and rankings of every run use
 ``rank_within``; both rank in parallel ranges, so no task holds a whole run.
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 from snaprank.feeds import AIR, WEATHER
 from snaprank.operators.ranking import RankSpec, global_rank, rank_within
 from snaprank.operators.snapshots import latest_snapshot, two_newest_runs
+from snaprank.operators.totals import exact_mean, exact_sum
 from snaprank.plans.series import newest_series_rows, series_rows
 from snaprank.plans.sql import (AIR_SERIES_ALL, AIR_SERIES_NEWEST, WEATHER_SERIES_ALL,
                                 WEATHER_SERIES_NEWEST, round_sql)
@@ -51,14 +53,14 @@ AQI_RANK = RankSpec("avg_european_aqi_horizon", "rank_aqi", descending=False, nu
 def sunshine_scores(daily: DataFrame) -> DataFrame:
     """(run_ts, city, sunshine_hours_14d) from daily series rows; one partial-aggregated pass."""
     return (daily.groupBy("run_ts", "city")
-            .agg((F.sum("sunshine_duration_seconds") / F.lit(3600.0)).alias("sunshine_hours_14d")))
+            .agg((exact_sum(F.col("sunshine_duration_seconds")) / F.lit(3600.0)).alias("sunshine_hours_14d")))
 
 
 def air_scores(hourly: DataFrame) -> DataFrame:
     """(run_ts, city, avg_pm2_5_horizon, avg_european_aqi_horizon) from hourly rows."""
     return (hourly.groupBy("run_ts", "city")
-            .agg(F.avg("pm2_5").alias("avg_pm2_5_horizon"),
-                 F.avg("european_aqi").alias("avg_european_aqi_horizon")))
+            .agg(exact_mean(F.col("pm2_5")).alias("avg_pm2_5_horizon"),
+                 exact_mean(F.col("european_aqi")).alias("avg_european_aqi_horizon")))
 
 
 def rank_sunshine_run(daily_one_run: DataFrame) -> DataFrame:

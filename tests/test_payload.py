@@ -1,6 +1,7 @@
 """Edge cases of payload parsing, request URLs and report files, on made-up rows."""
 
 import datetime as dt
+import glob
 
 from pyspark.sql import functions as F
 
@@ -40,6 +41,14 @@ def test_coordinates_have_no_exponent(spark):
 
 
 def test_exported_names_keep_outer_spaces(spark, scratch_dir):
-    export_csv(spark.createDataFrame([(" Oslo ", 1)], "city string, rank int"), f"{scratch_dir}/report")
+    export_csv(spark.createDataFrame([(" Oslo ", 1)], "city string, rank int").orderBy("rank"), f"{scratch_dir}/report")
     lines = [r.value for r in spark.read.text(f"{scratch_dir}/report").collect()]
     assert lines == ["city,rank", " Oslo ,1"]
+
+
+def test_exported_files_follow_the_report_order(spark, scratch_dir):
+    ranks = spark.range(5000).select((5000 - F.col("id")).alias("rank"))
+    export_csv(ranks.repartitionByRange(4, "rank").sortWithinPartitions("rank"), f"{scratch_dir}/report")
+    files = sorted(glob.glob(f"{scratch_dir}/report/part-*.csv"))
+    lines = [line for name in files for line in open(name).read().splitlines()]
+    assert len(files) == 4 and [int(x) for x in lines if x != "rank"] == list(range(1, 5001))
