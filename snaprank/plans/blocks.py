@@ -208,8 +208,8 @@ GROUP_SUM_SQL = f"""SELECT run_ts, city, sum(sunshine_duration_seconds) AS sunsh
 FROM {WEATHER_SERIES_ALL} s GROUP BY run_ts, city"""
 UNIT_CONVERT_SQL = f"""SELECT run_ts, city, sum(sunshine_duration_seconds) / 3600.0 AS sunshine_hours_14d
 FROM {WEATHER_SERIES_ALL} s GROUP BY run_ts, city"""
-GROUP_AVG_MULTI_SQL = f"""SELECT run_ts, city, avg(pm2_5) AS avg_pm2_5_horizon,
-       avg(european_aqi) AS avg_european_aqi_horizon
+GROUP_AVG_MULTI_SQL = f"""SELECT run_ts, city, favg(pm2_5) AS avg_pm2_5_horizon,
+       favg(european_aqi) AS avg_european_aqi_horizon
 FROM {AIR_SERIES_ALL} s GROUP BY run_ts, city"""
 GLOBAL_MAX_SQL = """SELECT (SELECT max(run_ts) FROM weather_raw) AS newest_weather_run,
        (SELECT max(run_ts) FROM air_raw) AS newest_air_run"""

@@ -214,11 +214,11 @@ _SUN_SCORES_NEWEST = f"""(SELECT run_ts, city, sum(sunshine_duration_seconds) /
    FROM {WEATHER_SERIES_NEWEST} s GROUP BY run_ts, city)"""
 _SUN_SCORES_ALL = f"""(SELECT run_ts, city, sum(sunshine_duration_seconds) / 3600.0 AS sunshine_hours_14d
    FROM {WEATHER_SERIES_ALL} s GROUP BY run_ts, city)"""
-_AIR_SCORES_NEWEST = f"""(SELECT run_ts, city, avg(pm2_5) AS avg_pm2_5_horizon,
-          avg(european_aqi) AS avg_european_aqi_horizon
+_AIR_SCORES_NEWEST = f"""(SELECT run_ts, city, favg(pm2_5) AS avg_pm2_5_horizon,
+          favg(european_aqi) AS avg_european_aqi_horizon
    FROM {AIR_SERIES_NEWEST} s GROUP BY run_ts, city)"""
-_AIR_SCORES_ALL = f"""(SELECT run_ts, city, avg(pm2_5) AS avg_pm2_5_horizon,
-          avg(european_aqi) AS avg_european_aqi_horizon
+_AIR_SCORES_ALL = f"""(SELECT run_ts, city, favg(pm2_5) AS avg_pm2_5_horizon,
+          favg(european_aqi) AS avg_european_aqi_horizon
    FROM {AIR_SERIES_ALL} s GROUP BY run_ts, city)"""
 _SUN_RANK = "CAST(rank() OVER (PARTITION BY run_ts ORDER BY sunshine_hours_14d DESC NULLS LAST) AS INTEGER)"
 _PM_RANK = "CAST(rank() OVER (PARTITION BY run_ts ORDER BY avg_pm2_5_horizon ASC NULLS FIRST) AS INTEGER)"
