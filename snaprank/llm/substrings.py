@@ -10,9 +10,11 @@ for any length.
 Passages can be measured in words too (``Measure``). A text is then the row of
 its words' fingerprints, and all of this holds with words in place of bytes.
 
-The arrays form a logarithmic index family (``SuffixLevels``): every new batch
-gets a suffix array, which is merge-scanned against the existing levels for
-long matches, and levels of equal size merge into one of twice the size.
+The arrays form a logarithmic index family: every new batch gets a suffix
+array, which is merge-scanned against the existing levels for long matches, and
+levels of equal size merge into one of twice the size. ``PassageIndex`` keeps
+such levels as stored tables, so documents that come later are matched against
+all earlier ones. ``SuffixLevels`` does the same within a task.
 
 Two passes keep the index small. The first cuts each document into stretches
 of windows that share their smallest 32-byte fingerprint. Equal windows have
@@ -24,6 +26,7 @@ passage, goes through the second pass, which indexes each of its windows.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -34,7 +37,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snaprank.llm.common import documents, slices, stored
+from snaprank.llm.common import documents, slices
+from snaprank.session import checkpoint_dir
 
 SEED_BYTES, SEED_WORDS = 32, 4
 # Odd 64-bit multipliers that spread the bits of a product.
@@ -145,8 +149,7 @@ class SuffixLevels:
 
 
 KEY = ["k1", "k2"]
-STRETCH = np.dtype([("k1", "i8"), ("k2", "i8"), ("begin", "i4"), ("stop", "i4"), ("seed", "i8"), ("whole", "i8"),
-                    ("measure", "i4")])
+OWNER = np.dtype([("k1", "i8"), ("k2", "i8"), ("begin", "i4"), ("measure", "i4")])
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -198,23 +201,67 @@ def _stretches(keyed: DataFrame, measures: list[Measure]) -> DataFrame:
 
 
 def _shared_stretches(stretches: DataFrame) -> DataFrame:
-    """Stretches repeated in full (``full``) and those that share only their seed."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds, wholes = SuffixLevels(), SuffixLevels()
-        for batch in batches:
-            rows = np.empty(batch.num_rows, STRETCH)
-            for name in STRETCH.names:
-                rows[name] = batch.column(name).to_numpy()
-            full = wholes.add(rows["whole"].view(np.uint64), rows)
-            part = seeds.add(rows["seed"].view(np.uint64), rows)
-            part = np.concatenate([part, rows[batch.column("again").to_numpy(zero_copy_only=False)]])
-            for found, is_full in ((full, True), (part, False)):
-                yield pa.record_batch({name: np.ascontiguousarray(found[name]) for name in STRETCH.names}
-                                      | {"full": pa.array(np.full(len(found), is_full))})
+    """Stretches repeated in full (``full``) and those that share only their seed.
+
+    Copies are counted before they meet, so a passage that a third of all
+    documents share is one row per task and stretch until the verdict on it
+    is joined to its places.
+    """
+    texts = stretches.groupBy("seed", "whole").agg((F.count("*") > 1).alias("full"), F.max("again").alias("again"))
+    seeds = (texts.groupBy("seed").agg(F.count("*").alias("texts"), F.max("again").alias("again"))
+             .where("texts > 1 or again").select("seed", F.lit(True).alias("shared")))
+    verdict = texts.join(seeds, "seed", "left").where("full or shared").select("seed", "whole", "full")
+    return stretches.drop("again").join(verdict, ["seed", "whole"])
+
+
+class PassageIndex:
+    """Stored suffix arrays of all documents so far, for batches that arrive over time.
+
+    ``add`` takes each batch once. ``cleaned`` then gives the same result as
+    one run over all of them. ``levels`` and ``found`` name the tables written
+    under ``folder`` (by default in the checkpoint folder). Whoever keeps
+    these two lists can go on with the index in another session. They change
+    only when a batch has been added whole, so a batch that failed is simply
+    added again. Tables that were merged into larger ones stay on disk.
+    """
 
-    return (stretches.repartition("seed")
-            .mapInArrow(run, "k1 long, k2 long, begin int, stop int, seed long, whole long, measure int, full boolean")
-            .groupBy(*KEY, "begin", "stop", "seed", "whole", "measure").agg(F.max("full").alias("full")))
+    def __init__(self, spark: SparkSession, length: int = LENGTH, words: int | None = None, folder: str | None = None,
+                 levels: list[str] = (), found: list[str] = ()):
+        self.spark = spark
+        self.measures = [Measure(length)] + ([Measure(words, in_words=True)] if words else [])
+        self.folder = folder or f"{checkpoint_dir(spark).rstrip('/')}/passages-{uuid.uuid4().hex}"
+        self.levels, self.found = list(levels), list(found)
+
+    def _write(self, table: DataFrame) -> str:
+        path = f"{self.folder}/{uuid.uuid4().hex}"
+        table.write.parquet(path)
+        return path
+
+    def add(self, docs: DataFrame) -> None:
+        """Index a batch and match it against the levels."""
+        read = self.spark.read.parquet
+        levels, path = list(self.levels), self._write(_stretches(_keyed(docs), self.measures))
+        batch = near = read(path)
+        for level in levels:
+            # Only rows whose seed the batch holds can change their verdict.
+            near = near.unionByName(read(level).join(batch.select("seed").distinct(), "seed", "left_semi"))
+        found = self._write(_shared_stretches(near))
+        size, merged = batch.count(), [path]
+        while levels and (older := read(levels[-1]).count()) <= 2 * size:
+            merged.append(levels.pop())
+            size += older
+        if len(merged) > 1:
+            path = self._write(read(*merged).repartition("seed", "whole").sortWithinPartitions("seed"))
+        self.levels, self.found = [*levels, path], [*self.found, found]
+
+    def shared(self) -> DataFrame:
+        """Every stretch found to be repeated, in full or in part, by the latest verdict on it."""
+        found = self.spark.read.parquet(*self.found)
+        return found.groupBy(*KEY, "begin", "stop", "seed", "whole", "measure").agg(F.max("full").alias("full"))
+
+    def cleaned(self, docs: DataFrame, crowd: int = 50_000, as_text: bool = False) -> DataFrame:
+        """All documents added so far without what occurs more than once, as ``without_repeats`` returns them."""
+        return _cleaned(_keyed(docs), self.shared(), self.measures, crowd, as_text)
 
 
 def _unsettled(shared: DataFrame) -> DataFrame:
@@ -249,7 +296,7 @@ def _edge_windows(keyed: DataFrame, partial: DataFrame, measures: list[Measure],
                 "measure": pa.array(number, pa.int32()), "data": pa.array(data, pa.binary())})
 
         for batch in batches:
-            for part, texts in slices(batch):
+            for part, texts in slices(batch, batch.column("row").field("text").cast(pa.string())):
                 owner, route, begin, number, data = [], [], [], [], []
                 for i, (text, stretches) in enumerate(zip(texts, part.column("stretches").to_pylist())):
                     units = {n: measures[n].units(text) for n in {s["measure"] for s in stretches}}
@@ -268,7 +315,8 @@ def _edge_windows(keyed: DataFrame, partial: DataFrame, measures: list[Measure],
                             data.append(bytes(piece))
                 yield rows(owner, route, begin, number, data, part)
 
-    return (keyed.select(*KEY, F.col("row.text").cast("string").alias("text")).join(lists, KEY)
+    # Whole rows, as the last join takes them, so that the texts are shuffled once for both.
+    return (keyed.join(lists, KEY)
             .mapInArrow(run, "k1 long, k2 long, route long, begin int, measure int, data binary"))
 
 
@@ -277,8 +325,7 @@ def _repeated_windows(edges: DataFrame, measures: list[Measure]) -> DataFrame:
     lengths = np.array([m.length for m in measures])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels, count = SuffixLevels(), 0
-        owners = [np.empty(0, np.int64)] * 2 + [np.empty(0, np.int32)] * 2
+        levels, count, owners = SuffixLevels(), 0, np.empty(1024, OWNER)
         for batch in batches:
             pieces = batch.column("data").to_pylist()
             routes = batch.column("route").to_numpy().view(np.uint64)
@@ -289,19 +336,22 @@ def _repeated_windows(edges: DataFrame, measures: list[Measure]) -> DataFrame:
             # A place is the number of its row in this task and its offset there.
             offset = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             places = (np.repeat(np.arange(count, count + len(prints)), sizes) << 32) | offset
+            if count + len(prints) > len(owners):
+                owners = np.concatenate([owners, np.empty(len(owners) + len(prints), OWNER)])
+            for name in OWNER.names:
+                owners[name][count:count + len(prints)] = batch.column(name).to_numpy()
             count += len(prints)
-            owners = [np.concatenate([a, batch.column(c).to_numpy()]) for a, c in zip(owners, ("k1", "k2", "begin", "measure"))]
             found = np.sort(levels.add(np.concatenate(prints), places))
             if len(found):
                 first = np.flatnonzero(np.r_[True, np.diff(found) != 1])
                 last = np.r_[first[1:], len(found)] - 1
-                row = found[first] >> 32
-                begin = owners[2][row] + (found[first] & 0xFFFFFFFF)
-                yield pa.record_batch({
-                    "k1": owners[0][row], "k2": owners[1][row], "begin": begin.astype(np.int32),
-                    "end": (begin + last - first + lengths[owners[3][row]]).astype(np.int32), "measure": owners[3][row]})
+                owner = owners[found[first] >> 32]
+                begin = owner["begin"] + (found[first] & 0xFFFFFFFF)
+                end = begin + last - first + lengths[owner["measure"]]
+                yield pa.record_batch({"begin": begin.astype(np.int32), "end": end.astype(np.int32)} | {
+                    c: np.ascontiguousarray(owner[c]) for c in ("k1", "k2", "measure")})
 
-    return edges.repartition("route").mapInArrow(run, "k1 long, k2 long, begin int, end int, measure int")
+    return edges.repartition("route").mapInArrow(run, "begin int, end int, k1 long, k2 long, measure int")
 
 
 def _joined(spans: list[dict]) -> list[tuple[int, int]]:
@@ -327,23 +377,7 @@ def _byte_ranges(text: bytes, spans: list[dict], measures: list[Measure]) -> lis
     return _joined([{"begin": a, "end": b} for a, b in ranges])
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = 50_000, as_text: bool = False,
-                    words: int | None = None) -> DataFrame:
-    """Each row of ``docs`` as struct ``row``, with ``kept`` and ``spans``.
-
-    ``kept`` is the UTF-8 text without the bytes that lie in a repeated string
-    of ``length`` bytes, ``spans`` the removed byte ranges, in order. All
-    copies are removed, the first included. Texts are judged as given, not on
-    what is left. Null texts count as empty, texts shorter than ``length``
-    stay as they are, and a repeated row is a repeat of its text. With
-    ``as_text``, ``kept`` is a string, without the remains of characters that
-    the removal cut through. With ``words`` (4 or more), runs of so many words
-    that occur more than once are removed too, however short they are and
-    whatever white space parts their words.
-    """
-    measures = [Measure(length)] + ([Measure(words, in_words=True)] if words else [])
-    keyed = _keyed(docs)
-    shared = stored(_shared_stretches(_stretches(keyed, measures)), "stretches")
+def _cleaned(keyed: DataFrame, shared: DataFrame, measures: list[Measure], crowd: int, as_text: bool) -> DataFrame:
     edges = _edge_windows(keyed, _unsettled(shared), measures, crowd)
     reach = F.get(F.array(*(F.lit(m.length - 1) for m in measures)), F.col("measure"))
     spans = (shared.where("full").select(*KEY, "begin", (F.col("stop") + reach).alias("end"), "measure")
@@ -370,6 +404,25 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = 50_000,
     return keyed.join(spans, KEY, "left").select("row", "found").mapInArrow(run, schema)
 
 
+def without_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = 50_000, as_text: bool = False,
+                    words: int | None = None) -> DataFrame:
+    """Each row of ``docs`` as struct ``row``, with ``kept`` and ``spans``.
+
+    ``kept`` is the UTF-8 text without the bytes that lie in a repeated string
+    of ``length`` bytes, ``spans`` the removed byte ranges, in order. All
+    copies are removed, the first included. Texts are judged as given, not on
+    what is left. Null texts count as empty, texts shorter than ``length``
+    stay as they are, and a repeated row is a repeat of its text. With
+    ``as_text``, ``kept`` is a string, without the remains of characters that
+    the removal cut through. With ``words`` (4 or more), runs of so many words
+    that occur more than once are removed too, however short they are and
+    whatever white space parts their words.
+    """
+    index = PassageIndex(docs.sparkSession, length, words)
+    index.add(docs)
+    return index.cleaned(docs, crowd, as_text)
+
+
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Per document, what the removal of repeated 400-byte strings takes, and the text it leaves."""
     found = without_repeats(documents(spark, root).select("doc_id", "text"))

@@ -44,6 +44,20 @@ def test_repeated_runs_of_words_are_removed_everywhere(docs, rows, crowd):
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
+def test_batches_over_time_equal_one_run(spark, docs, rows):
+    batches = [spark.createDataFrame(rows[i::3], docs.schema) for i in range(3)]
+    index = substrings.PassageIndex(spark, words=20)
+    for batch in batches[:2]:
+        index.add(batch)
+    # Another session would go on from the names of the stored tables.
+    later = substrings.PassageIndex(spark, words=20, folder=index.folder, levels=index.levels, found=index.found)
+    later.add(batches[2])
+    assert len(later.levels) < 3
+    got, want = ([(r.row.doc_id, bytes(r.kept), r.spans) for r in found.collect()]
+                 for found in (later.cleaned(docs), substrings.without_repeats(docs, words=20)))
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
 def test_pipeline_removes_short_passages_of_over_50_words(spark):
     passage, shorter = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 51), ("b", 50)))
     chinese = "".join(chr(0x4E00 + i) for i in range(140))
