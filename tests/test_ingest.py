@@ -9,14 +9,17 @@ response appends nothing.
 import datetime as dt
 import http.client
 import io
+import time
 import urllib.error
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from snaprank.feeds import AIR, WEATHER
 from snaprank.plans.ingest import RunFailed, ingest_both, ingest_run, run_time
-from snaprank.sources.fetch import fetch_once, http_fetch
+from snaprank.sources import fetch as fetching
+from snaprank.sources.fetch import fetch_batches, fetch_once, http_fetch, in_lanes
 from snaprank.sources.logs import RawLogs
 from snaprank.sources.tables import LOCATION_SCHEMA
 
@@ -99,6 +102,35 @@ def test_http_fetch_keeps_every_request_and_marks_missing_responses(spark):
     assert not any(r.responded for r in got) and all(r.payload_json is None for r in got)
 
 
+def test_a_host_is_asked_by_few_tasks(spark):
+    urls = [f"https://{host}/v1?n={i}" for host in ("One.test", "one.test", "user@two.test:8080") for i in range(200)]
+    urls += [f"data:,{i}" for i in range(200)] + [None]
+    requests = spark.createDataFrame([(u,) for u in urls], "request_url string")
+    dealt = in_lanes(requests, 40, 3).withColumn("task", F.spark_partition_id()).collect()
+    assert len(dealt) == len(urls)
+    for host in ("one.test", "two.test"):
+        assert 1 < len({r.task for r in dealt if host in (r.request_url or "").lower()}) <= 3
+    assert len({r.task for r in dealt if (r.request_url or "").startswith("data:")}) > 20
+
+
+def test_a_task_keeps_to_its_connections_and_pace(monkeypatch):
+    begun, open_now, most = [], [], []
+
+    def slow(url, timeout):
+        begun.append(time.monotonic())
+        open_now.append(url)
+        most.append(len(open_now))
+        time.sleep(0.05)
+        open_now.remove(url)
+        return url
+
+    monkeypatch.setattr(fetching, "fetch_once", slow)
+    batch = pd.DataFrame({"request_url": [str(i) for i in range(12)]})
+    got = pd.concat(fetch_batches(1, 3, "request_url", interval=0.02)([batch]))
+    assert list(got.payload_json) == list(batch.request_url) and got.responded.all()
+    assert max(most) <= 3 and max(begun) - min(begun) >= 11 * 0.02 - 0.01
+
+
 def test_response_that_breaks_off_counts_as_none(monkeypatch):
     class Broken:
         def __enter__(self):
