@@ -20,9 +20,9 @@ _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"  # as the tokenizers see wh
 _WIDE_GAP = re.compile(r"\s\s")
 # Of a wide gap, the last white-space character belongs to the word after it.
 _GAPS_AND_WORDS = re.compile(f"{_SPACE}+(?={_SPACE}{_OTHER})|{_SPACE}?{_OTHER}+|{_SPACE}+")
-# A word of Latin letters with marks after it: both tokenizer kinds cut between the two.
-_MARKED_WORD = re.compile(r"(\s?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
-_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# A word of Latin letters, perhaps with marks after it: both tokenizer kinds cut between the two.
+_MARKED_WORD = re.compile(r"([ \t\n\r]?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)\Z")
+_PACKED = [struct.Struct(f"<{n}I").pack for n in range(32)]
 # Byte-level files spell printable bytes as themselves and the others, in order, from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _SPELLING = {b: chr(b) for b in _PRINTABLE} | {
@@ -66,34 +66,36 @@ class TextEncoder(dict):
 
     def __missing__(self, piece) -> bytes:
         text = piece.decode() if self.drops_space else _spelled(piece)
-        marked = _MARKED_WORD.fullmatch(text)
-        ids = self._part(marked[1]) + self._part(marked[2]) if marked else self._part(text)
+        marked = _MARKED_WORD.match(text)
+        if not marked:
+            ids = self._part(text, False)
+        elif marked[2]:
+            ids = self._part(marked[1], True) + self._part(marked[2], False)
+        else:
+            ids = self._part(text, True)
         if len(text) <= LONGEST:
             self[piece] = ids
             self.held[0] += ENTRY_BYTES + len(text) + len(ids)
         return ids
 
-    def _part(self, text: str) -> bytes:
+    def _part(self, text: str, is_word: bool) -> bytes:
         ids = self.parts.get(text)
         if ids is None:
-            if _WORD.fullmatch(text):
+            if is_word and text[0] not in "\t\n\r":
                 # Such a word is not split further, so the merges can start at once.
                 word = text.lower() if self.lower_case else text
                 spelled = (word.replace(" ", _SPELLING[0x20]) if word.isascii()
                            else word.encode().decode("latin-1").translate(_SPELLING))
-                ids = _packed([t.id for t in self.model.tokenize(spelled)])
+                found = [t.id for t in self.model.tokenize(spelled)]
             else:
-                ids = _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+                found = self.tokenizer.encode(text, add_special_tokens=False).ids
+            ids = _PACKED[len(found)](*found) if len(found) < len(_PACKED) else struct.pack(f"<{len(found)}I", *found)
             if len(text) <= LONGEST:
                 self.parts[text] = ids
                 self.held[1] += ENTRY_BYTES + len(text) + len(ids)
         return ids
 
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
 def _pieces(text: str) -> list:
     """Words that follow a space; with its line break one that follows that; others, and gaps, as tuples."""
     if _WIDE_GAP.search(text):
