@@ -37,22 +37,14 @@ def with_run_partition(df: DataFrame) -> DataFrame:
     return df.select(*RAW_COLUMNS).withColumn("run_epoch", F.unix_seconds("run_ts"))
 
 
-def file_layout(df: DataFrame, rows_per_file: int = TARGET_ROWS_PER_FILE) -> DataFrame:
-    """Spread each run over ceil(rows / rows_per_file) write tasks.
-
-    Rows are counted per run first (one small aggregate, one row per run),
-    then each row gets a bucket from a hash of its content, bounded by its
-    run's file count, and the data is shuffled on (run, bucket). A run of any
-    size is thus written by several tasks of about ``rows_per_file`` rows,
-    while a run of a few rows still lands in one file.
+def file_layout(df: DataFrame) -> DataFrame:
+    """Deal rows to write tasks in ranges of run and content.
+
+    The ranges hold about as many rows each. So a run of any size is written
+    by as many tasks as it needs, while small runs next to each other share
+    one and have a file each, or two where a range ends.
     """
-    counts = df.groupBy("run_epoch").agg(F.count(F.lit(1)).alias("_rows"))
-    files = F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_file)))
-    bucket = F.pmod(F.xxhash64(*RAW_COLUMNS), files.cast("long"))
-    return (df.join(counts, "run_epoch")
-              .withColumn("_bucket", bucket)
-              .repartition("run_epoch", "_bucket")
-              .drop("_rows", "_bucket"))
+    return df.repartitionByRange("run_epoch", F.xxhash64(*RAW_COLUMNS))
 
 
 class RawLogs:
@@ -165,11 +157,11 @@ class RawLogs:
     def rewrite(self, feed: str, rows: DataFrame, rows_per_file: int = TARGET_ROWS_PER_FILE) -> None:
         """Make ``rows`` the whole new content of the log; readers see the old or the new one.
 
-        The new version is laid out in files of about ``rows_per_file`` rows
+        The new version is laid out in files of at most ``rows_per_file`` rows
         per run, so every rewrite also compacts.
         """
         replaced = self.runs(feed)
-        folders = self._write(file_layout(with_run_partition(rows), rows_per_file), {"maxRecordsPerFile": str(rows_per_file)})
+        folders = self._write(file_layout(with_run_partition(rows)), {"maxRecordsPerFile": str(rows_per_file)})
         new = self._create(f"{self.name(feed)}_{uuid.uuid4().hex}")
         self._add(new, folders)
         self.spark.sql(f"ALTER TABLE {new} RENAME TO {self.database}.{self.name(feed)}_v{self._versions(feed)[-1] + 1}")

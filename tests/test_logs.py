@@ -6,7 +6,7 @@ import os
 import pytest
 
 from snaprank.plans import maintenance
-from snaprank.sources.logs import RawLogs
+from snaprank.sources.logs import RawLogs, file_layout, with_run_partition
 from snaprank.sources.tables import RAW_SCHEMA
 
 DAY = 86_400
@@ -87,3 +87,16 @@ def test_failed_rewrite_leaves_the_log_as_it_was(spark, logs):
     assert logs.count("weather") == 3
     # A second object finds the same version.
     assert RawLogs(spark, logs.root).count("weather") == 3
+
+
+def test_rows_of_a_large_run_are_dealt_to_many_tasks(spark):
+    from pyspark.sql import functions as F
+
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    made_up = rows(spark, *((1, f"city {i}", "{}") for i in range(800)), (2, "a", "{}"))
+    spark.conf.set(coalesce, "false")
+    try:
+        dealt = file_layout(with_run_partition(made_up)).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset(coalesce)
+    assert sum(r["count"] for r in dealt) == 801 and max(r["count"] for r in dealt) < 400
