@@ -53,7 +53,7 @@ def ingest_run(spark: SparkSession, locations: DataFrame, feed: Feed, run_ts: dt
     if missing:
         raise RunFailed(f"{feed.name} run {run_ts.isoformat()}: {missing} requests got no response")
     logs.append(feed.name, fetched.select(*RAW_COLUMNS))
-    return logs.read(feed.name, F.col("run_epoch") == int(run_ts.timestamp()))
+    return logs.read_run(feed.name, int(run_ts.timestamp()))
 
 
 def ingest_both(spark: SparkSession, locations: DataFrame, feeds: list[Feed], logs: RawLogs,

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from snaprank.feeds import AIR, WEATHER
 from snaprank.plans import rankings, series
 from snaprank.session import warehouse_root
-from snaprank.sources.logs import TARGET_ROWS_PER_FILE, RawLogs
+from snaprank.sources.logs import DAY, TARGET_ROWS_PER_FILE, RawLogs
 from snaprank.sources.storage import TableStore
 from snaprank.sources.tables import RAW_COLUMNS, read_air_raw, read_weather_raw
 
@@ -50,10 +50,9 @@ def dedup_logs(logs: RawLogs) -> DataFrame:
 
 
 def apply_retention(logs: RawLogs, days: int = 7) -> DataFrame:
-    """Drop runs older than ``days`` before each log's newest run; rewrites no kept row."""
+    """Drop runs older than ``days`` before each log's newest run."""
     for f in FEED_NAMES:
-        runs = logs.runs(f)
-        logs.drop_runs(f, [run for run in runs if run < runs[-1] - days * 86_400])
+        logs.drop_before(f, logs.newest(f) - days * DAY)
     return _labelled(logs)
 
 

@@ -6,11 +6,9 @@ import os
 import pytest
 
 from snaprank.plans import maintenance
-from snaprank.sources.logs import RawLogs, file_layout, with_run_partition
+from snaprank.sources.logs import DAY, RawLogs, file_layout, with_run_partition
 from snaprank.sources.tables import RAW_SCHEMA
 
-DAY = 86_400
-
 
 def rows(spark, *cells):
     """Made-up raw rows: (day of the run, location, payload)."""
@@ -100,3 +98,27 @@ def test_rows_of_a_large_run_are_dealt_to_many_tasks(spark):
     finally:
         spark.conf.unset(coalesce)
     assert sum(r["count"] for r in dealt) == 801 and max(r["count"] for r in dealt) < 400
+
+
+def polls(spark, *cells):
+    """Made-up polls of one location: (day, hour, payload)."""
+    return spark.createDataFrame([(dt.datetime(2026, 10, day, hour, tzinfo=dt.timezone.utc), "a", 1.0, 2.0, "u", text)
+                                  for day, hour, text in cells], RAW_SCHEMA)
+
+
+def hours(df):
+    return sorted((r.run_ts.day, r.run_ts.hour, r.payload_json) for r in df.collect())
+
+
+@pytest.fixture
+def daily(spark, scratch_dir):
+    RawLogs(spark, scratch_dir, period=DAY).append(
+        "weather", polls(spark, *((day, hour, "old") for day in (1, 5, 9) for hour in (3, 6, 9))))
+    return RawLogs(spark, scratch_dir)  # opened again, the log keeps its layout
+
+
+def test_polls_of_a_day_share_a_file_after_deduplication(spark, daily):
+    daily.append("weather", polls(spark, (9, 6, "old"), (9, 6, "late")))
+    maintenance.dedup_logs(daily)
+    assert len(daily.runs("weather")) == 3 and daily.files("weather") < 9
+    assert hours(daily.read("weather")) == sorted([(9, 6, "late"), *((day, hour, "old") for day in (1, 5, 9) for hour in (3, 6, 9))])
