@@ -122,3 +122,9 @@ def test_polls_of_a_day_share_a_file_after_deduplication(spark, daily):
     maintenance.dedup_logs(daily)
     assert len(daily.runs("weather")) == 3 and daily.files("weather") < 9
     assert hours(daily.read("weather")) == sorted([(9, 6, "late"), *((day, hour, "old") for day in (1, 5, 9) for hour in (3, 6, 9))])
+
+
+def test_replacing_a_run_keeps_the_other_runs_of_its_day(spark, daily):
+    for _ in range(2):
+        assert hours(maintenance.replace_run(daily, "weather", polls(spark, (9, 6, "new")))) == [
+            *((day, hour, "old") for day in (1, 5) for hour in (3, 6, 9)), (9, 3, "old"), (9, 6, "new"), (9, 9, "old")]
