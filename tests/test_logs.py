@@ -128,3 +128,10 @@ def test_replacing_a_run_keeps_the_other_runs_of_its_day(spark, daily):
     for _ in range(2):
         assert hours(maintenance.replace_run(daily, "weather", polls(spark, (9, 6, "new")))) == [
             *((day, hour, "old") for day in (1, 5) for hour in (3, 6, 9)), (9, 3, "old"), (9, 6, "new"), (9, 9, "old")]
+
+
+def test_emptying_a_log_kept_by_day_drops_a_partition_per_day(spark, daily):
+    assert len(daily.runs("weather")) == 3
+    assert {r.row_count for r in maintenance.reset_logs(daily).collect()} == {0}
+    daily.append("weather", polls(spark, (2, 3, "new"), (2, 6, "new")))
+    assert hours(daily.read("weather")) == [(2, 3, "new"), (2, 6, "new")] and len(daily.runs("weather")) == 1
