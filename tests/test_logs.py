@@ -135,3 +135,10 @@ def test_emptying_a_log_kept_by_day_drops_a_partition_per_day(spark, daily):
     assert {r.row_count for r in maintenance.reset_logs(daily).collect()} == {0}
     daily.append("weather", polls(spark, (2, 3, "new"), (2, 6, "new")))
     assert hours(daily.read("weather")) == [(2, 3, "new"), (2, 6, "new")] and len(daily.runs("weather")) == 1
+
+
+def test_appended_polls_join_the_partition_of_their_day(spark, daily):
+    daily.append("weather", polls(spark, (1, 6, "late"), (9, 12, "new"), (10, 3, "new")))
+    assert len(daily.runs("weather")) == 4
+    assert hours(daily.read("weather")) == sorted([(1, 6, "late"), (9, 12, "new"), (10, 3, "new"),
+                                                   *((day, hour, "old") for day in (1, 5, 9) for hour in (3, 6, 9))])
