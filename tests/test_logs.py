@@ -142,3 +142,13 @@ def test_appended_polls_join_the_partition_of_their_day(spark, daily):
     assert len(daily.runs("weather")) == 4
     assert hours(daily.read("weather")) == sorted([(1, 6, "late"), (9, 12, "new"), (10, 3, "new"),
                                                    *((day, hour, "old") for day in (1, 5, 9) for hour in (3, 6, 9))])
+
+
+def test_retention_cuts_through_a_day(daily):
+    untouched = {f for f in daily.read("weather").inputFiles() if "run_epoch=1791504000" in f}
+    for _ in range(2):
+        kept = maintenance.apply_retention(daily, days=4)
+        assert hours(kept) == [(5, 9, "old"), *((9, hour, "old") for hour in (3, 6, 9))]
+    assert untouched and untouched <= set(kept.inputFiles())
+    daily.clear_unused()
+    assert daily.count("weather") == 4
