@@ -152,3 +152,8 @@ def test_retention_cuts_through_a_day(daily):
     assert untouched and untouched <= set(kept.inputFiles())
     daily.clear_unused()
     assert daily.count("weather") == 4
+
+
+def test_newest_run_is_one_run_of_its_day(daily):
+    assert hours(daily.read_newest("weather")) == [(9, 9, "old")]
+    assert hours(daily.read_run("weather", 1791504000 + 6 * 3600)) == [(9, 6, "old")]
