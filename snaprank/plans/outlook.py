@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from snaprank.feeds import AIR
 from snaprank.plans.revisions import newest_per_target
-from snaprank.plans.series import series_rows
+from snaprank.plans.series import evenly_dealt_series_rows
 from snaprank.session import materialize, warehouse_root
 from snaprank.sources.storage import TableStore
 from snaprank.sources.tables import read_air_raw
@@ -34,7 +34,8 @@ FORECAST_SCHEMA = T.StructType([
 
 def known_series(raw: DataFrame) -> DataFrame:
     """(city, ts, pm2_5): the newest forecast of every hour that has one."""
-    return newest_per_target(series_rows(raw, AIR), "ts", ["pm2_5"]).where("pm2_5 is not null").select("city", "ts", "pm2_5")
+    newest = newest_per_target(evenly_dealt_series_rows(raw, AIR), "ts", ["pm2_5"])
+    return newest.where("pm2_5 is not null").select("city", "ts", "pm2_5")
 
 
 def week_after(series: DataFrame, end: Column) -> DataFrame:

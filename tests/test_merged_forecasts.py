@@ -2,9 +2,11 @@
 
 from pyspark.sql import functions as F
 
-from snaprank.feeds import WEATHER
+from snaprank.feeds import AIR, WEATHER
 from snaprank.plans.revisions import CURRENT_DAILY_SCHEMA, CURRENT_DAILY_FORECAST_SQL, merge_new_runs
+from snaprank.plans.series import evenly_dealt_series_rows, series_rows
 from snaprank.sources.storage import TableStore
+from snaprank.sources.tables import read_air_raw
 from tests.compare import assert_same
 from tests.conftest import data_root, duck
 
@@ -27,3 +29,14 @@ def test_only_new_runs_are_parsed(spark, scratch_dir):
     # Payloads that can't be merged twice: they would change the table if they were read.
     changed = raw.withColumn("payload_json", F.regexp_replace("payload_json", r"\d+\.\d+", "99999.0"))
     assert sorted(merge_new_runs(store, "daily", changed, WEATHER, "date", CURRENT_DAILY_SCHEMA).collect()) == sorted(before)
+
+
+def test_payloads_of_one_file_are_expanded_by_many_tasks(spark):
+    raw = read_air_raw(spark, data_root("sf0.001")).coalesce(1)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")  # the table is too small to be worth several tasks
+    try:
+        tasks = evenly_dealt_series_rows(raw, AIR).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset(coalesce)
+    assert len(tasks) > 1 and sum(t["count"] for t in tasks) == series_rows(raw, AIR).count()
