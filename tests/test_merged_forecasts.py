@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from snaprank.feeds import AIR, WEATHER
+from snaprank.plans.outlook import known_series
 from snaprank.plans.revisions import CURRENT_DAILY_SCHEMA, CURRENT_DAILY_FORECAST_SQL, merge_new_runs
 from snaprank.plans.series import evenly_dealt_series_rows, series_rows
 from snaprank.sources.storage import TableStore
@@ -40,3 +41,8 @@ def test_payloads_of_one_file_are_expanded_by_many_tasks(spark):
     finally:
         spark.conf.unset(coalesce)
     assert len(tasks) > 1 and sum(t["count"] for t in tasks) == series_rows(raw, AIR).count()
+
+
+def test_payloads_are_dealt_evenly_for_the_week_ahead(spark, capsys):
+    known_series(read_air_raw(spark, data_root("sf0.001"))).explain()
+    assert "REBALANCE_PARTITIONS" in capsys.readouterr().out
