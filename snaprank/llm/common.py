@@ -35,8 +35,8 @@ def as_bytes(column) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
 
 
-def slices(batch: pa.RecordBatch, column=None) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Parts of a batch with their texts, each a few megabytes or one document.
+def slices(batch: pa.RecordBatch, column=None, most: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Parts of a batch with their texts, each about ``most`` bytes (a few megabytes) or one document.
 
     ``column`` is the Arrow array of texts if it is not the column ``text``.
     """
@@ -44,7 +44,7 @@ def slices(batch: pa.RecordBatch, column=None) -> Iterator[tuple[pa.RecordBatch,
     start = size = 0
     for i, text in enumerate(texts):
         size += len(text)
-        if size >= SLICE_BYTES:
+        if size >= most:
             yield batch.slice(start, i + 1 - start), texts[start:i + 1]
             start, size = i + 1, 0
     if start < len(texts):

@@ -44,6 +44,8 @@ SEED_BYTES, SEED_WORDS = 32, 4
 # Odd 64-bit multipliers that spread the bits of a product.
 SPREAD = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 LENGTH = 400
+# Text whose windows are indexed at once. Sorting takes some 80 bytes for each window.
+WINDOW_BYTES = 1 << 19
 SPACES = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 
 
@@ -326,7 +328,8 @@ def _repeated_windows(edges: DataFrame, measures: list[Measure]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels, count, owners = SuffixLevels(), 0, np.empty(1024, OWNER)
-        for batch in batches:
+        parts = (part for batch in batches for part, _ in slices(batch, batch.column("data"), WINDOW_BYTES))
+        for batch in parts:
             pieces = batch.column("data").to_pylist()
             routes = batch.column("route").to_numpy().view(np.uint64)
             kinds = [measures[n] for n in batch.column("measure").to_pylist()]

@@ -4,10 +4,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from snaprank.llm import simhash, substrings
+from snaprank.llm import common, simhash, substrings
 
 
 @pytest.mark.parametrize("crowd", [50_000, 2])
@@ -58,6 +59,21 @@ def test_batches_over_time_equal_one_run(spark, docs, rows):
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
+def test_windows_indexed_in_small_parts_give_the_same(docs, monkeypatch):
+    def found():
+        return sorted(((r.row.doc_id, bytes(r.kept), r.spans) for r in substrings.without_repeats(docs).collect()), key=repr)
+
+    whole = found()
+    monkeypatch.setattr(substrings, "WINDOW_BYTES", 1000)
+    assert found() == whole and any(spans for *_, spans in whole)
+
+
+def test_long_batches_are_cut_into_parts():
+    batch = pa.record_batch({"text": pa.array([None, *["made up text"] * 99])})
+    parts = [(part.num_rows, len(texts)) for part, texts in common.slices(batch, most=120)]
+    assert parts == [(11, 11), *[(10, 10)] * 8, (9, 9)]
+
+
 def test_pipeline_removes_short_passages_of_over_50_words(spark):
     passage, shorter = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 51), ("b", 50)))
     chinese = "".join(chr(0x4E00 + i) for i in range(140))
