@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import random
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -74,6 +75,20 @@ def test_an_episode_may_wander_through_hours_and_places(spark):
     assert sorted(tuple(r) for r in got) == episodes_by_hour(points, places) and len(got) == 3
 
 
+def test_crowded_places_share_their_spells(spark):
+    """Links are looked for between spells of a cell, whose number doesn't follow that of the cities there."""
+    rng, start = random.Random(3), dt.datetime(2026, 11, 9)
+    places = {f"c{i:03}": {(60 + rng.uniform(0, 0.9) ** 2, 5 + rng.uniform(0, 3)) for _ in range(1 + i % 2)} for i in range(40)}
+    points = {(c, start + dt.timedelta(hours=rng.randrange(12))): 60.0 + rng.randrange(9) for c in places for _ in range(3)}
+    hourly = spark.createDataFrame([(*p, a) for p, a in points.items()], "city string, ts timestamp_ntz, european_aqi double")
+    spots = spark.createDataFrame([(c, *p) for c, ps in places.items() for p in ps], "city string, lat double, lon double")
+    got = episodes.spreading_episodes(episodes.poor_intervals(hourly), spots).collect()
+    assert sorted(tuple(r) for r in got) == episodes_by_hour(points, places) and len(got) > 3
+    crowd = spark.range(500).select(F.lit(0).alias("c0"), F.lit(0).alias("c1"), F.lit(0).alias("c2"), F.lit(0).alias("minute"),
+                                    (F.col("id") % 5).alias("start_ts"), (F.col("id") % 5 + 1).alias("end_ts"))
+    assert episodes.with_spells(crowd).select("spell").distinct().count() == 1
+
+
 @pytest.mark.parametrize("root", ROOTS)
 def test_week_ahead_beats_each_locations_mean(spark, root):
     rows = outlook.pm25_week_ahead(spark, data_root(root)).collect()
