@@ -44,6 +44,7 @@ SEED_BYTES, SEED_WORDS = 32, 4
 # Odd 64-bit multipliers that spread the bits of a product.
 SPREAD = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 LENGTH = 400
+WORDS = 51
 # Text whose windows are indexed at once. Sorting takes some 80 bytes for each window.
 WINDOW_BYTES = 1 << 19
 SPACES = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
@@ -261,9 +262,9 @@ class PassageIndex:
         found = self.spark.read.parquet(*self.found)
         return found.groupBy(*KEY, "begin", "stop", "seed", "whole", "measure").agg(F.max("full").alias("full"))
 
-    def cleaned(self, docs: DataFrame, crowd: int = 50_000, as_text: bool = False) -> DataFrame:
+    def cleaned(self, docs: DataFrame, crowd: int = 50_000, as_text: bool = False, apart: bool = False) -> DataFrame:
         """All documents added so far without what occurs more than once, as ``without_repeats`` returns them."""
-        return _cleaned(_keyed(docs), self.shared(), self.measures, crowd, as_text)
+        return _cleaned(_keyed(docs), self.shared(), self.measures, crowd, as_text, apart)
 
 
 def _unsettled(shared: DataFrame) -> DataFrame:
@@ -380,7 +381,12 @@ def _byte_ranges(text: bytes, spans: list[dict], measures: list[Measure]) -> lis
     return _joined([{"begin": a, "end": b} for a, b in ranges])
 
 
-def _cleaned(keyed: DataFrame, shared: DataFrame, measures: list[Measure], crowd: int, as_text: bool) -> DataFrame:
+def _without(text: bytes, ranges: list[tuple[int, int]]) -> bytes:
+    bounds = [0, *(x for r in ranges for x in r), len(text)]
+    return b"".join(text[a:b] for a, b in zip(bounds[::2], bounds[1::2]))
+
+
+def _cleaned(keyed: DataFrame, shared: DataFrame, measures: list[Measure], crowd: int, as_text: bool, apart: bool) -> DataFrame:
     edges = _edge_windows(keyed, _unsettled(shared), measures, crowd)
     reach = F.get(F.array(*(F.lit(m.length - 1) for m in measures)), F.col("measure"))
     spans = (shared.where("full").select(*KEY, "begin", (F.col("stop") + reach).alias("end"), "measure")
@@ -392,23 +398,27 @@ def _cleaned(keyed: DataFrame, shared: DataFrame, measures: list[Measure], crowd
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in slices(batch, batch.column("row").field("text").cast(pa.string())):
-                kept, removed = [], []
+                kept, removed, rest = [], [], []
                 for text, found in zip(texts, part.column("found").to_pylist()):
-                    ranges = _byte_ranges(text, found or [], measures)
-                    bounds = [0, *(x for r in ranges for x in r), len(text)]
-                    kept.append(b"".join(text[a:b] for a, b in zip(bounds[::2], bounds[1::2])))
+                    found = found or []
+                    if apart:
+                        rest.append(_without(text, _byte_ranges(text, found, measures)).decode(errors="ignore"))
+                        found = [s for s in found if s["measure"] == 0]
+                    ranges = _byte_ranges(text, found, measures)
+                    kept.append(_without(text, ranges))
                     removed.append([{"begin": a, "end": b} for a, b in ranges])
                 yield pa.record_batch({
                     "row": part.column("row"), "kept": pa.array([k.decode(errors="ignore") for k in kept] if as_text else kept, kept_type),
-                    "spans": pa.array(removed, pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())])))})
+                    "spans": pa.array(removed, pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())])))}
+                    | ({"text": pa.array(rest, pa.string())} if apart else {}))
 
     schema = T.StructType(keyed.select("row").schema.fields
-                          + T.StructType.fromDDL(f"kept {'string' if as_text else 'binary'}, spans array<struct<begin:int,end:int>>").fields)
+                          + T.StructType.fromDDL(f"kept {'string' if as_text else 'binary'}, spans array<struct<begin:int,end:int>>{', text string' if apart else ''}").fields)
     return keyed.join(spans, KEY, "left").select("row", "found").mapInArrow(run, schema)
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = 50_000, as_text: bool = False,
-                    words: int | None = None) -> DataFrame:
+                    words: int | None = None, apart: bool = False) -> DataFrame:
     """Each row of ``docs`` as struct ``row``, with ``kept`` and ``spans``.
 
     ``kept`` is the UTF-8 text without the bytes that lie in a repeated string
@@ -419,18 +429,22 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = 50_000,
     ``as_text``, ``kept`` is a string, without the remains of characters that
     the removal cut through. With ``words`` (4 or more), runs of so many words
     that occur more than once are removed too, however short they are and
-    whatever white space parts their words.
+    whatever white space parts their words. With ``apart``, these runs stay in
+    ``kept`` and ``spans``, and a column ``text`` has the text without either.
     """
     index = PassageIndex(docs.sparkSession, length, words)
     index.add(docs)
-    return index.cleaned(docs, crowd, as_text)
+    return index.cleaned(docs, crowd, as_text, apart)
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """Per document, what the removal of repeated 400-byte strings takes, and the text it leaves."""
-    found = without_repeats(documents(spark, root).select("doc_id", "text"))
+    """Per document, what the removal of repeated 400-byte strings takes.
+
+    ``text`` is what is left to read: repeated passages of over 50 words are
+    missing there as well, since many of them have fewer than 400 bytes.
+    """
+    found = without_repeats(documents(spark, root).select("doc_id", "text"), words=WORDS, apart=True)
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["begin"])
     return found.select(
         "row.doc_id", (F.length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
-        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
-        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), "text")

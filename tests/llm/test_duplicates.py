@@ -59,6 +59,17 @@ def test_batches_over_time_equal_one_run(spark, docs, rows):
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
+def test_short_passages_leave_the_text_only(spark, tmp_path):
+    """Passages of over 50 words but under 400 bytes stay in the counts of repeated bytes."""
+    passage, long = " ".join(f"a{i}" for i in range(51)), "b" * 400
+    texts = [f"one {passage} two {long}", f"three {long} four {passage}"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in substrings.repeated_passages(spark, str(tmp_path)).collect()}
+    # The space before the long string is repeated with it.
+    assert [got[i].text for i in (0, 1)] == ["one  two", "three four "]
+    assert [(got[i].n_bytes, got[i].n_removed, got[i].n_spans) for i in (0, 1)] == [(len(t), 401, 1) for t in texts]
+
+
 def test_windows_indexed_in_small_parts_give_the_same(docs, monkeypatch):
     def found():
         return sorted(((r.row.doc_id, bytes(r.kept), r.spans) for r in substrings.without_repeats(docs).collect()), key=repr)
